@@ -64,7 +64,11 @@ def parse_replies(model_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def reply_outcomes(model_replies: DataFrame) -> DataFrame:
-    """Per call: attempts, errors, final state and the status of the latest attempt."""
+    """Per call: attempts, errors, final state and the status of the latest attempt.
+
+    Identical rows count once.  Among rows tied on request time and attempt,
+    the latest status is the highest known one.
+    """
     rows = extract_reply(model_replies.dropDuplicates())
     per_call = rows.groupBy("callid").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -72,7 +76,8 @@ def reply_outcomes(model_replies: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome").isin("empty", "invalid")).alias("n_empty"),
         F.max(F.when(F.col("outcome") == "ok",
                      F.struct("requested_at", "attempt", "content"))).alias("pick"),
-        F.max(F.struct("requested_at", "attempt", "status_code")).alias("last"))
+        F.max(F.struct("requested_at", "attempt", F.col("status_code").isNotNull().alias("known"),
+                       "status_code")).alias("last"))
     parsed = with_answers(per_call.withColumn("content", F.col("pick.content")))
     state = (F.when(F.col("parsed"), F.lit("parsed"))
              .when(F.col("content").isNotNull(), F.lit("unparsed"))
