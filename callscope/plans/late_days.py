@@ -9,6 +9,7 @@ stored, because each write replaces only the days present in its output.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,10 @@ def reassemble_late_days(sources: Sources, late_segments: DataFrame, wh: Warehou
     if not days:
         return days
     in_days = F.col("date").isin(*days)
-    validated = ingest.import_rows(sources.segments, sources.queue_calls, rng).where(in_days)
+    # One timestamp window per touched day, so the day filter reaches the scan.
+    windows = [DateRange.of(d, d).timestamp_filter("timestamp") for d in days]
+    queue = sources.queue_calls.where(reduce(lambda a, b: a | b, windows))
+    validated = ingest.import_rows(sources.segments, queue, rng).where(in_days)
     wh.write_days("rejected_segments", ingest.rejected_rows(validated), rng)
     wh.write_days("staged_segments", ingest.staged_rows(validated), rng)
     staged = wh.table("staged_segments").where(in_days)

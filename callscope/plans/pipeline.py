@@ -27,6 +27,8 @@ from callscope.sources.tables import Sources
 from callscope.sources.warehouse import Warehouse
 
 CALL_ORDER = ("date", "callid", "start_time")
+# Staged files are sorted by call so a read of a few calls skips row groups.
+STAGED_ORDER = ("callid", "start_time", "segment_id")
 
 
 def import_segments(sources: Sources, wh: Warehouse, rng: DateRange, mode: str = "overwrite") -> None:
@@ -39,7 +41,8 @@ def import_segments(sources: Sources, wh: Warehouse, rng: DateRange, mode: str =
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.write_days("rejected_segments", ingest.rejected_rows(validated), rng, mode)
-        wh.write_days("staged_segments", ingest.staged_rows(validated), rng, mode)
+        wh.write_days("staged_segments", ingest.staged_rows(validated), rng, mode,
+                      sort_within=STAGED_ORDER)
     finally:
         validated.unpersist()
 

@@ -93,8 +93,12 @@ class Warehouse:
                              "only part of the last day (use mode='append')")
         schema, parts = TABLES[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        # Rebalance on the partition columns: adaptive execution splits each
+        # day into tasks of the advisory size, so a day is written as a few
+        # large files rather than one small file per upstream task.
+        out = out.hint("rebalance", *parts)
         if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+            out = out.sortWithinPartitions(*parts, *[c for c in sort_within if c not in parts])
         (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts).parquet(self.path(name)))
 
