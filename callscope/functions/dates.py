@@ -2,9 +2,8 @@
 
 A run covers whole calendar days from ``first`` to ``last``.  Queue records
 are selected on their timestamp: by default every moment of the last day is
-inside the range; ``end_bound="midnight"`` stops at 00:00:00 of the last day,
-as the original import did.  Stored tables, which hold dates, are selected
-with an inclusive date range.
+inside the range; ``end_bound="midnight"`` stops at 00:00:00 of the last day.
+Stored tables, which hold dates, are selected with an inclusive date range.
 """
 
 from __future__ import annotations

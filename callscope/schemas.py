@@ -1,7 +1,7 @@
 """Explicit schemas of every source and warehouse table.
 
-Sources are never read with schema inference: the schema below is the
-contract with the telephony extract.  Warehouse schemas describe what the
+Sources are never read with schema inference: the schema below is what
+the telephony extract must provide.  Warehouse schemas describe what the
 stages write.  ``STRING_LIMITS`` holds the maximum lengths, in characters,
 that staging enforces on text columns.
 """

@@ -8,8 +8,8 @@ Every write is safe to repeat:
 * analyses, replies, dimensions and the raw copy are appended only for keys
   not yet present (an anti join on the key before the append).
 
-``mode="append"`` on the partitioned tables reproduces the original
-behaviour of appending every run, doubling rows on a rerun.  Overwriting
+``mode="append"`` on the partitioned tables appends every run instead,
+doubling rows on a rerun.  Overwriting
 days is refused under the midnight rule, which covers only a sliver of the
 last day and would replace that whole day with it.
 """

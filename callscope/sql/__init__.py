@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     files = resources.files(__name__)
     return {f.name[:-4]: f.read_text(encoding="utf-8")
             for f in sorted(files.iterdir(), key=lambda f: f.name) if f.name.endswith(".sql")}
