@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope import schemas
 from callscope.functions.dates import DateRange
@@ -42,12 +43,25 @@ def semi_join_segments(segments: DataFrame, queue_calls: DataFrame, rng: DateRan
     return segments.join(q, segments["uniqueid"] == q["callid"], "left_semi")
 
 
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, T.StringType)
+
+
 def fill_defaults(joined: DataFrame) -> DataFrame:
-    """Missing hold time and offsets become zero; transfer and agent stay NULL."""
-    return (joined
-            .withColumn("holdtime", zero_if_missing(F.col("holdtime"), 0).cast("int"))
-            .withColumn("start", zero_if_missing(F.col("start"), 0.0))
-            .withColumn("end", zero_if_missing(F.col("end"), 0.0)))
+    """Missing hold time and offsets become zero; transfer and agent stay NULL.
+
+    Offsets held as text (as some database extracts deliver them) count as
+    missing when empty or blank; other text is kept for :func:`validate`,
+    which rejects what is not a whole number.
+    """
+    out = joined.withColumn("holdtime", zero_if_missing(F.col("holdtime"), 0).cast("int"))
+    for name in ("start", "end"):
+        if _is_text(joined, name):
+            blank = F.nullif(F.trim(F.col(name)), F.lit(""))
+            out = out.withColumn(name, zero_if_missing(blank, "0"))
+        else:
+            out = out.withColumn(name, zero_if_missing(F.col(name), 0.0))
+    return out
 
 
 def _reasons() -> Column:
@@ -79,8 +93,8 @@ def validate(joined: DataFrame) -> DataFrame:
                 "caller_id", "transfer", "status", "timestamp",
                 F.to_date("timestamp").alias("date"),
                 "queue", "holdtime", "duration", "agente", "speaker", "start", "end",
-                whole_seconds(F.col("start")).alias("start_time"),
-                whole_seconds(F.col("end")).alias("end_time"),
+                whole_seconds(F.col("start"), filled.schema["start"].dataType).alias("start_time"),
+                whole_seconds(F.col("end"), filled.schema["end"].dataType).alias("end_time"),
                 "text")
             .withColumn("reasons", _reasons()))
 
@@ -92,9 +106,14 @@ def staged_rows(validated: DataFrame) -> DataFrame:
 
 
 def rejected_rows(validated: DataFrame) -> DataFrame:
-    """Invalid rows with their source values and the reasons they failed."""
-    return (validated.where(F.size("reasons") > 0)
-            .select(*[f.name for f in schemas.REJECTED_SEGMENTS]))
+    """Invalid rows with their source values and the reasons they failed.
+
+    Offsets that came as text are stored as numbers where they are numbers
+    and NULL otherwise; ``reasons`` names the offset that failed.
+    """
+    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in ("start", "end")
+            else F.col(f.name) for f in schemas.REJECTED_SEGMENTS]
+    return validated.where(F.size("reasons") > 0).select(*cols)
 
 
 def import_rows(segments: DataFrame, queue_calls: DataFrame, rng: DateRange) -> DataFrame:

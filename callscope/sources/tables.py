@@ -32,3 +32,19 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls(**{name: read_table(spark, folder, name) for name in schemas.SOURCES})
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+    """Read a CSV extract of table ``name`` (such as the analysts or teams list) with its schema.
+
+    Empty fields are NULL; values keep their spaces, so a name with a
+    trailing space is read unchanged.
+    """
+    return (spark.read.schema(schemas.SOURCES[name])
+            .option("header", str(header).lower())
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "FAILFAST")
+            .csv(path))

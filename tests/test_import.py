@@ -105,3 +105,28 @@ def test_semi_join_does_not_fan_out(spark):
     assert ingest.join_segments_calls(s, q).count() == 5
     raw = ingest.copy_raw_segments(s, q, rng).collect()
     assert raw[0]["speaker"] == "A" and "end_time" in raw[0].asDict()
+
+
+def test_text_offsets_default_then_convert(spark):
+    t = dt.datetime(2024, 3, 5, 10)
+    q = _queue(spark, [q_row("c", t)])
+    s = spark.createDataFrame(
+        [(1, "c", "A", "", " 7 "), (2, "c", "B", None, "12"), (3, "c", "A", "abc", "1"),
+         (4, "c", "A", "12.7", "20")],
+        "id bigint, uniqueid string, speaker string, start string, end string")
+    s = s.withColumn("text", F.lit("oi"))
+    rows = ingest.import_rows(s, q, DateRange.of("2024-03-01", "2024-03-31")).collect()
+    got = {r["segment_id"]: (r["start_time"], r["end_time"], tuple(r["reasons"])) for r in rows}
+    assert got == {1: (0, 7, ()), 2: (0, 12, ()), 3: (None, 1, ("start_time",)),
+                   4: (None, 20, ("start_time",))}
+
+
+def test_rejected_text_offsets_fit_the_quarantine_schema(spark):
+    q = _queue(spark, [q_row("c", dt.datetime(2024, 3, 5, 10))])
+    s = spark.createDataFrame([(1, "c", "A", "abc", "2.5", "oi")],
+                              "id bigint, uniqueid string, speaker string, start string, "
+                              "end string, text string")
+    rejected = ingest.rejected_rows(ingest.import_rows(s, q, DateRange.of("2024-03-01", "2024-03-31")))
+    row = rejected.collect()[0]
+    assert (row["start"], row["end"], row["reasons"]) == (None, 2.5, ["start_time", "end_time"])
+    assert rejected.schema["start"].dataType.typeName() == "double"
