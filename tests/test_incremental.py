@@ -37,6 +37,11 @@ def drops(spark):
     return [spark.createDataFrame(d, schemas.SEGMENTS) for d in (first, second, third)]
 
 
+def local(path):
+    """The local file path of a ``file:`` URI, as the checkpoint folder is named."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def rows_of(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -59,8 +64,12 @@ def test_stream_replay_neither_loses_nor_doubles(spark):
     for d in parts[:2]:
         d.coalesce(1).write.mode("append").parquet(incoming)
     run()
-    commits = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")   # stands for a stop before the last commit
+    commit_dir = local(f"{checkpoint}/commits")
+    commits = sorted(os.listdir(commit_dir), key=lambda n: int(n) if n.isdigit() else -1)
+    # Removing the last commit and its checksum stands for a stop before that commit.
+    os.remove(f"{commit_dir}/{commits[-1]}")
+    if os.path.exists(f"{commit_dir}/.{commits[-1]}.crc"):
+        os.remove(f"{commit_dir}/.{commits[-1]}.crc")
     parts[2].coalesce(1).write.mode("append").parquet(incoming)
     run()
 
@@ -83,13 +92,14 @@ def test_late_days_rebuild_only_touched_days(spark):
     src_early = Sources(early, queue(spark), None, None, None, None)
     pipeline.import_segments(src_early, wh, RANGE)
     pipeline.assemble_calls(wh, RANGE, hot=[])
-    day3_files = sorted(os.listdir(f"{wh.path('calls')}/date=2024-03-03"))
+    day3_dir = local(f"{wh.path('calls')}/date=2024-03-03")
+    day3_files = sorted(os.listdir(day3_dir))
 
     everything = early.unionByName(parts[1])
     src = Sources(everything, queue(spark), None, None, None, None)
     days = late_days.reassemble_late_days(src, parts[1], wh, RANGE, hot=[])
     assert days == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
-    assert sorted(os.listdir(f"{wh.path('calls')}/date=2024-03-03")) == day3_files
+    assert sorted(os.listdir(day3_dir)) == day3_files
     cols = KEYS + ["start_time", "end_time", "text"]
     assert rows_of(wh.table("calls").drop("id"), cols) == rows_of(batch_calls(spark, everything), cols)
     with pytest.raises(ValueError):
