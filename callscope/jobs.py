@@ -18,7 +18,7 @@ from callscope.functions.keys import row_key
 from callscope.functions.offsets import whole_seconds as whole_seconds_of
 from callscope.functions.text import agent_extension as extension_of
 from callscope.functions.text import speaker_label, transcript_line
-from callscope.operators import answers, assemble, diagnostics, enrich, ingest, report
+from callscope.operators import answers, assemble, diagnostics, enrich, ingest, report, summaries
 from callscope.operators.ordering import with_positions
 from callscope.plans import pipeline
 from callscope.session import fresh_folder
@@ -372,6 +372,25 @@ def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.report_row_counts(_report_rows(_src(spark, folder)))
 
 
+# --- summaries ------------------------------------------------------------
+
+def report_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows per team and problem type, with the share marked resolved."""
+    return summaries.report_by_team(_report_rows(_src(spark, folder)))
+
+
+def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call, the wait from queue entry to its first usable model reply."""
+    src = _src(spark, folder)
+    return summaries.reply_latency(src.queue_calls, src.model_replies)
+
+
+def analysis_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call date of March 2024, eligible calls stored, answered only and pending."""
+    src = _src(spark, folder)
+    return summaries.analysis_backlog(_call_rows(src), src.call_analyses, src.model_replies)
+
+
 # --- whole runs -----------------------------------------------------------
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:
