@@ -40,23 +40,34 @@ def marker(k: int) -> str:
     return f"{k}{WS}*[-:]"
 
 
+def body_content(body: Column) -> Column:
+    """``choices[0].message.content`` of a parsed body (a variant) when it is a string.
+
+    A non-empty ``choices`` array is implied by a present first element.
+    """
+    member = F.try_variant_get(body, CONTENT_PATH, "variant")
+    return F.when(F.schema_of_variant(member) == F.lit("STRING"),
+                  F.try_variant_get(body, CONTENT_PATH, "string"))
+
+
 def reply_content(response_json: Column) -> Column:
     """``choices[0].message.content`` when the body is valid JSON and it is a string.
 
-    The body is parsed once to a variant; JSON escapes are decoded.  A non-empty
-    ``choices`` array is implied by a present first element.
+    JSON escapes are decoded.  Where the parsed body is needed more than once,
+    parse it once into a column and use :func:`body_content` on it.
     """
-    v = F.try_parse_json(response_json)
-    member = F.try_variant_get(v, CONTENT_PATH, "variant")
-    return F.when(F.schema_of_variant(member) == F.lit("STRING"),
-                  F.try_variant_get(v, CONTENT_PATH, "string"))
+    return body_content(F.try_parse_json(response_json))
 
 
-def reply_outcome(response_json: Column, status_code: Column, content: Column) -> Column:
-    """``ok``, ``invalid`` (cut-off body), ``failed`` (non-200 or no status) or ``empty``."""
+def reply_outcome(response_json: Column, status_code: Column, content: Column,
+                  body: Column | None = None) -> Column:
+    """``ok``, ``invalid`` (cut-off body), ``failed`` (non-200 or no status) or ``empty``.
+
+    ``body`` is the parsed body when it is already a column.
+    """
+    parsed = F.try_parse_json(response_json) if body is None else body
     return (F.when(content.isNotNull(), F.lit("ok"))
-            .when(response_json.isNotNull() & F.try_parse_json(response_json).isNull(),
-                  F.lit("invalid"))
+            .when(response_json.isNotNull() & parsed.isNull(), F.lit("invalid"))
             .when(status_code.isNull() | (status_code != 200), F.lit("failed"))
             .otherwise(F.lit("empty")))
 

@@ -9,6 +9,8 @@ range is March 2024 unless a job says otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from callscope.session import fresh_folder
 from callscope.sources.export import export_report as write_report
 from callscope.sources.export import read_csv_report
 from callscope.sources.tables import Sources
-from callscope.sources.warehouse import Warehouse
+from callscope.sources.warehouse import CORE_TABLES, Warehouse
 
 RANGE = DateRange.of(*MARCH_2024)
 
@@ -113,14 +115,26 @@ def copy_raw_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the warehouse tables twice; the second pass creates nothing."""
+    """Create the warehouse tables, load stored analyses and dimensions, then create again.
+
+    Per core table: whether each pass created it, and the rows it holds at the
+    end, so a second pass is seen to create nothing and keep what was loaded.
+    """
+    src = _src(spark, folder)
     wh = Warehouse(spark, fresh_folder(spark, "ensure"))
     first = set(wh.ensure_tables())
+    pipeline.seed_dimensions(wh, src.analysts, src.teams)
+    pipeline.seed_analyses(wh, src.call_analyses)
     second = set(wh.ensure_tables())
-    rows = [(name, name in first, name in second, wh.path(name)) for name in
-            ("staged_segments", "calls", "analyses", "analysts", "teams")]
-    return spark.createDataFrame(rows, "table_name string, created_first boolean, "
-                                       "created_second boolean, path string")
+    per_table = [
+        wh.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(name in first).alias("created_first"),
+            F.lit(name in second).alias("created_second"),
+            F.lit(wh.path(name)).alias("path"),
+            "n_rows")
+        for name in CORE_TABLES]
+    return reduce(DataFrame.unionByName, per_table)
 
 
 def seed_dimensions(spark: SparkSession, folder: str) -> DataFrame:

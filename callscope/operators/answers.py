@@ -12,15 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.replies import missing_sections, reply_content, reply_outcome, with_answers
+from callscope.functions.replies import body_content, missing_sections, reply_outcome, with_answers
 from callscope.schemas import ANSWER_COLUMNS
 
 
 def extract_reply(model_replies: DataFrame) -> DataFrame:
-    """Every reply row with its ``content`` (or NULL) and ``outcome``."""
-    with_content = model_replies.withColumn("content", reply_content(F.col("response_json")))
+    """Every reply row with its ``content`` (or NULL) and ``outcome``.
+
+    The body is parsed once, in its own projection, and both columns read
+    that parse.
+    """
+    parsed = model_replies.withColumn("_body", F.try_parse_json(F.col("response_json")))
+    with_content = parsed.withColumn("content", body_content(F.col("_body")))
     return with_content.withColumn(
-        "outcome", reply_outcome(F.col("response_json"), F.col("status_code"), F.col("content")))
+        "outcome", reply_outcome(F.col("response_json"), F.col("status_code"), F.col("content"),
+                                 F.col("_body"))).drop("_body")
 
 
 def parse_answers(model_replies: DataFrame) -> DataFrame:
@@ -37,11 +43,16 @@ def missing_by_reply(model_replies: DataFrame) -> DataFrame:
 
 
 def latest_replies(model_replies: DataFrame) -> DataFrame:
-    """Per call, the content of its latest usable reply: ``callid, response_text``."""
-    ok = extract_reply(model_replies).where(F.col("outcome") == "ok")
-    latest = ok.groupBy("callid").agg(
-        F.max(F.struct("requested_at", "attempt", "content")).alias("pick"))
-    return latest.select("callid", F.col("pick.content").alias("response_text"))
+    """Per call, the content of its latest usable reply: ``callid, response_text``.
+
+    The pick is a conditional ``max`` rather than a filter before the
+    aggregate, so the optimizer has no filter to push below the body parse.
+    """
+    rows = extract_reply(model_replies)
+    usable = F.when(F.col("outcome") == "ok", F.struct("requested_at", "attempt", "content"))
+    latest = rows.groupBy("callid").agg(F.max(usable).alias("pick"))
+    return latest.where(F.col("pick").isNotNull()).select(
+        "callid", F.col("pick.content").alias("response_text"))
 
 
 def parse_latest(replies: DataFrame) -> DataFrame:

@@ -51,7 +51,10 @@ def hot_calls(df: DataFrame, key: str = "callid", hot_rows: int = HOT_ROWS,
 
 
 def _fold(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*CALL_KEYS).agg(
+    # Exchanging on the call id alone satisfies the nine-key grouping, and a
+    # later per-call step (one row per call, a join on the call id) reuses it,
+    # so transcripts are not shuffled a second time.
+    return lines.repartition("callid").groupBy(*CALL_KEYS).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.expr(_ORDERED_LINES).alias("text"))
@@ -63,7 +66,7 @@ def _fold_chunked(lines: DataFrame, chunk_seconds: int) -> DataFrame:
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.expr(_ORDERED_LINES).alias("chunk_text"))
-    return partial.groupBy(*CALL_KEYS).agg(
+    return partial.repartition("callid").groupBy(*CALL_KEYS).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.expr(_ORDERED_CHUNKS).alias("text"))

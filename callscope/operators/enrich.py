@@ -73,7 +73,10 @@ def answered_calls(call_analyses: DataFrame, model_replies: DataFrame,
         parsed = parse_latest(latest_replies(model_replies))
         replied = parsed.where(F.col("parsed")).select("callid")
     else:
-        replied = extract_reply(model_replies).where(F.col("outcome") == "ok").select("callid")
+        # A per-call flag rather than a row filter keeps the body parsed once.
+        usable = extract_reply(model_replies).groupBy("callid").agg(
+            F.max(F.col("outcome") == "ok").alias("usable"))
+        replied = usable.where(F.col("usable")).select("callid")
     return stored.unionByName(replied).distinct()
 
 

@@ -81,13 +81,21 @@ def _new_ids(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def store_analyses(wh: Warehouse, model_replies: DataFrame) -> None:
-    """Parse the latest usable reply per call; append calls not stored; quarantine the rest."""
+    """Parse the latest usable reply per call; append calls not stored; quarantine the rest.
+
+    The parsed replies (one row per call) are kept for the two writes, so the
+    reply bodies are read and parsed once; a lost block is recomputed.
+    """
     parsed = answers.parse_latest(answers.latest_replies(model_replies))
-    good, bad = answers.split_parsed(parsed)
-    stored = wh.table("analyses")
-    added = answers.merge_analyses(stored, good)
-    wh.append("analyses", _new_ids(stored, added))
-    wh.append_new("unparsed_replies", bad, "callid")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = answers.split_parsed(parsed)
+        stored = wh.table("analyses")
+        added = answers.merge_analyses(stored, good)
+        wh.append("analyses", _new_ids(stored, added))
+        wh.append_new("unparsed_replies", bad, "callid")
+    finally:
+        parsed.unpersist()
 
 
 def seed_analyses(wh: Warehouse, call_analyses: DataFrame) -> None:

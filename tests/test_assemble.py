@@ -1,11 +1,15 @@
 """Assembly: the transcript fold against a plain Python version, both fold paths."""
 
 import datetime as dt
+import os
 import random
-
+from collections import Counter
 
 from callscope import schemas
-from callscope.operators import assemble
+from callscope.functions.dates import MARCH_2024, DateRange
+from callscope.operators import assemble, enrich
+from callscope.plans import pipeline
+from callscope.sources.tables import Sources
 
 KEYS = schemas.CALL_KEYS
 
@@ -98,3 +102,19 @@ def test_tied_start_calls(spark):
     df = spark.createDataFrame(data, schemas.STAGED_SEGMENTS)
     got = [tuple(r) for r in assemble.tied_start_calls(df).collect()]
     assert got == [("t", 1, 3)]
+
+
+def test_per_call_steps_agree_on_both_fold_paths(spark, data_dir):
+    """One row per call and pending calls read the fold's call-id partitioning on either path."""
+    src = Sources.from_folder(spark, os.path.join(data_dir, "sf0.01"))
+    rng = DateRange.of(*MARCH_2024)
+    hot = assemble.hot_calls(src.segments, "uniqueid", hot_rows=100, max_hot=3)
+    assert hot
+    steps = {
+        "one_row_per_call": lambda c: enrich.one_row_per_call(enrich.eligible_calls(c)),
+        "pending_calls": lambda c: enrich.pending_calls(c, src.call_analyses, src.model_replies),
+    }
+    for name, step in steps.items():
+        plain = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=[])).collect())
+        split = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=hot)).collect())
+        assert plain == split, name
