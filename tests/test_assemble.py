@@ -5,9 +5,12 @@ import os
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from callscope import schemas
 from callscope.functions.dates import MARCH_2024, DateRange
-from callscope.operators import assemble, enrich
+from callscope.operators import assemble, enrich, ingest
 from callscope.plans import pipeline
 from callscope.sources.tables import Sources
 
@@ -118,3 +121,13 @@ def test_per_call_steps_agree_on_both_fold_paths(spark, data_dir):
         plain = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=[])).collect())
         split = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=hot)).collect())
         assert plain == split, name
+
+
+@pytest.mark.parametrize("seed,partitions", [(1, 1), (2, 7), (3, 13)])
+def test_transcripts_do_not_depend_on_row_order_or_partitions(spark, data_dir, seed, partitions):
+    src = Sources.from_folder(spark, os.path.join(data_dir, "odd"))
+    rng = DateRange.of(*MARCH_2024)
+    staged = ingest.staged_rows(ingest.import_rows(src.segments, src.queue_calls, rng))
+    baseline = Counter(tuple(r) for r in assemble.assemble(staged, hot=[]).collect())
+    shuffled = staged.orderBy(F.rand(seed)).repartition(partitions)
+    assert Counter(tuple(r) for r in assemble.assemble(shuffled, hot=[]).collect()) == baseline

@@ -1,6 +1,8 @@
 """Import: range rules, defaults, whole seconds and validation of joined rows."""
 
 import datetime as dt
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from callscope import schemas
 from callscope.functions.dates import DateRange, parse_day
 from callscope.functions.offsets import whole_seconds
 from callscope.operators import ingest
+from callscope.sources.tables import Sources
 
+RANGE = DateRange.of("2024-03-01", "2024-03-31")
 
 def test_parse_day_and_range_checks():
     assert parse_day("2024-3-1") == dt.date(2024, 3, 1)
@@ -130,3 +134,18 @@ def test_rejected_text_offsets_fit_the_quarantine_schema(spark):
     row = rejected.collect()[0]
     assert (row["start"], row["end"], row["reasons"]) == (None, 2.5, ["start_time", "end_time"])
     assert rejected.schema["start"].dataType.typeName() == "double"
+
+
+def test_staged_and_rejected_rows_partition_the_joined_rows(spark, data_dir):
+    """Every joined row is either staged or rejected, once, on the tables with odd rows."""
+    src = Sources.from_folder(spark, os.path.join(data_dir, "odd"))
+    validated = ingest.import_rows(src.segments, src.queue_calls, RANGE)
+    joined = ingest.join_segments_calls(src.segments, ingest.calls_in_range(src.queue_calls, RANGE))
+
+    def keyed(df, seg, call):
+        return Counter((r[0], r[1]) for r in df.select(seg, call).collect())
+
+    staged = keyed(ingest.staged_rows(validated), "segment_id", "callid")
+    rejected = keyed(ingest.rejected_rows(validated), "segment_id", "callid")
+    assert staged + rejected == keyed(joined, "id", "uniqueid")
+    assert rejected and staged
