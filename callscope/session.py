@@ -18,6 +18,10 @@ SCALE_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The import and analysis stages persist a joined or aggregated result for
+    # two writes; let adaptive execution re-plan inside those plans too, so a
+    # skewed call is split there and small shuffles are coalesced.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Each task's model requests share one quota: never duplicate tasks.
     "spark.speculation": "false",
     "spark.sql.session.timeZone": "UTC",
