@@ -362,7 +362,7 @@ def report_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = _report_rows(_src(spark, folder)).select("data", "id")
-    out = with_positions(rows, [F.asc_nulls_last("data")])
+    out = with_positions(rows, [F.asc_nulls_last("data"), F.asc_nulls_last("id")])
     return out.select("position", F.col("data").alias("Data"), F.col("id").alias("ID"))
 
 

@@ -80,9 +80,13 @@ def report_rows(analyses: DataFrame, calls: DataFrame, analysts: DataFrame,
         F.col("callid").alias("id"))
 
 
-def sort_report(rows: DataFrame, date: str = "data") -> DataFrame:
-    """Export order: call date ascending, NULL dates last."""
-    return rows.orderBy(F.asc_nulls_last(date))
+def sort_report(rows: DataFrame, date: str = "data", tiebreak: str = "id") -> DataFrame:
+    """Export order: call date ascending, NULL dates last, then call id.
+
+    Order among rows of one date is not prescribed; the call id makes it
+    repeatable and lets the range partitioner split a busy day across tasks.
+    """
+    return rows.orderBy(F.asc_nulls_last(date), F.asc_nulls_last(tiebreak))
 
 
 def with_headers(rows: DataFrame) -> DataFrame:

@@ -76,4 +76,4 @@ SELECT data AS "Data",
        problema_resolvido AS "Problema resolvido",
        id AS "ID"
 FROM report
-ORDER BY data NULLS LAST
+ORDER BY data NULLS LAST, id NULLS LAST
