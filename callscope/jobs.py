@@ -224,7 +224,8 @@ def longest_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_calls(spark: SparkSession, folder: str) -> DataFrame:
     bounds = assemble.call_speech_bounds(_staged(_src(spark, folder)))
     keyed = bounds.select("callid", "date", "start_time", "queue")
-    out = with_positions(keyed, [F.col("date"), F.col("callid"), F.col("start_time")])
+    # The queue breaks the remaining ties, so positions are fixed for the columns shown.
+    out = with_positions(keyed, [F.col("date"), F.col("callid"), F.col("start_time"), F.col("queue")])
     return out.select("position", "callid", "date", "start_time", "queue")
 
 
