@@ -116,6 +116,17 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.size("reasons") > 0).select(*cols)
 
 
+def imported_rows(validated: DataFrame) -> DataFrame:
+    """Every validated row in the import layout, with ``valid`` when it has no reasons.
+
+    Written once, partitioned by date and validity, it holds both the staged
+    rows (valid) and the quarantine (invalid), so the import is one pass.
+    """
+    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in ("start", "end")
+            else F.col(f.name) for f in schemas.IMPORTED_SEGMENTS if f.name != "valid"]
+    return validated.select(*cols, (F.size("reasons") == 0).alias("valid"))
+
+
 def import_rows(segments: DataFrame, queue_calls: DataFrame, rng: DateRange) -> DataFrame:
     """Validated joined rows of the range; split with :func:`staged_rows` / :func:`rejected_rows`."""
     return validate(join_segments_calls(segments, calls_in_range(queue_calls, rng)))

@@ -42,8 +42,7 @@ def reassemble_late_days(sources: Sources, late_segments: DataFrame, wh: Warehou
     windows = [DateRange.of(d, d).timestamp_filter("timestamp") for d in days]
     queue = sources.queue_calls.where(reduce(lambda a, b: a | b, windows))
     validated = ingest.import_rows(sources.segments, queue, rng).where(in_days)
-    wh.write_days("rejected_segments", ingest.rejected_rows(validated), rng)
-    wh.write_days("staged_segments", ingest.staged_rows(validated), rng)
+    wh.write_days("imported_segments", ingest.imported_rows(validated), rng)
     staged = wh.table("staged_segments").where(in_days)
     wh.write_days("calls", with_call_keys(assemble.assemble(staged, hot)), rng, sort_within=CALL_ORDER)
     return days

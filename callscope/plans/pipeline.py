@@ -34,17 +34,12 @@ STAGED_ORDER = ("callid", "start_time", "segment_id")
 def import_segments(sources: Sources, wh: Warehouse, rng: DateRange, mode: str = "overwrite") -> None:
     """Stage the valid joined rows of the range by date; quarantine the rest.
 
-    The validated rows are computed once and kept (memory, then disk) for the
-    two writes; a lost block is recomputed from the sources.
+    All validated rows are written in one pass, partitioned by date and
+    validity: the staged rows and the quarantine are the two ``valid`` parts.
     """
     validated = ingest.import_rows(sources.segments, sources.queue_calls, rng)
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.write_days("rejected_segments", ingest.rejected_rows(validated), rng, mode)
-        wh.write_days("staged_segments", ingest.staged_rows(validated), rng, mode,
-                      sort_within=STAGED_ORDER)
-    finally:
-        validated.unpersist()
+    wh.write_days("imported_segments", ingest.imported_rows(validated), rng, mode,
+                  sort_within=STAGED_ORDER)
 
 
 def staged_in_range(wh: Warehouse, rng: DateRange) -> DataFrame:

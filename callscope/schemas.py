@@ -114,6 +114,24 @@ REJECTED_SEGMENTS = T.StructType(
     ]
 )
 
+# Every validated row of an import in one layout: the staged columns, the
+# queue time and source offsets, the failing columns, and whether the row is
+# valid.  The staged and quarantined rows are its valid and invalid parts.
+IMPORTED_SEGMENTS = T.StructType(
+    list(STAGED_SEGMENTS.fields[:5])
+    + [T.StructField("timestamp", T.TimestampNTZType())]
+    + list(STAGED_SEGMENTS.fields[5:11])
+    + [
+        T.StructField("start", T.DoubleType()),
+        T.StructField("end", T.DoubleType()),
+        T.StructField("start_time", T.IntegerType()),
+        T.StructField("end_time", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("valid", T.BooleanType()),
+    ]
+)
+
 CALLS = T.StructType(
     [T.StructField("id", T.StringType())]
     + [f for f in STAGED_SEGMENTS.fields if f.name in CALL_KEYS]

@@ -2,9 +2,12 @@
 
 Every write is safe to repeat:
 
-* staged segments, their quarantine and calls are partitioned by ``date``
-  and written with dynamic partition overwrite, so a rerun of a range
-  replaces exactly the days it produced and leaves other days untouched;
+* imported segments and calls are partitioned by ``date`` and written with
+  dynamic partition overwrite, so a rerun of a range replaces exactly the
+  days it produced and leaves other days untouched.  Imported segments are
+  also partitioned by ``valid``; ``staged_segments`` and
+  ``rejected_segments`` are read as their valid and invalid parts, so an
+  import writes both in one pass;
 * analyses, replies, dimensions and the raw copy are appended only for keys
   not yet present (an anti join on the key before the append).
 
@@ -25,8 +28,7 @@ from callscope import schemas
 from callscope.functions.dates import DateRange
 
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
-    "staged_segments": (schemas.STAGED_SEGMENTS, ("date",)),
-    "rejected_segments": (schemas.REJECTED_SEGMENTS, ("date",)),
+    "imported_segments": (schemas.IMPORTED_SEGMENTS, ("date", "valid")),
     "calls": (schemas.CALLS, ("date",)),
     "analyses": (schemas.CALL_ANALYSES, ()),
     "responses": (schemas.RESPONSES, ()),
@@ -39,6 +41,13 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "rejected_stream": (schemas.REJECTED_STREAM, ("date", "batch_id")),
 }
 
+# Tables read as one part of the imported segments: (valid, schema).
+IMPORTED = "imported_segments"
+IMPORT_VIEWS: dict[str, tuple[bool, T.StructType]] = {
+    "staged_segments": (True, schemas.STAGED_SEGMENTS),
+    "rejected_segments": (False, schemas.REJECTED_SEGMENTS),
+}
+
 # Tables every stage expects to exist before it writes.
 CORE_TABLES = ("staged_segments", "calls", "analyses", "analysts", "teams")
 
@@ -50,42 +59,60 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @staticmethod
+    def stored(name: str) -> str:
+        """The stored table behind ``name`` (itself, or the imported segments)."""
+        return IMPORTED if name in IMPORT_VIEWS else name
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.stored(name)}"
 
     def schema(self, name: str) -> T.StructType:
-        return TABLES[name][0]
+        return IMPORT_VIEWS[name][1] if name in IMPORT_VIEWS else TABLES[name][0]
 
     def exists(self, name: str) -> bool:
+        stored = self.stored(name)
         try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name)).limit(0).collect()
+            self.spark.read.schema(TABLES[stored][0]).parquet(self.path(stored)).limit(0).collect()
             return True
         except AnalysisException:
             return False
 
     def ensure_tables(self, names=CORE_TABLES) -> list[str]:
         """Create each missing table empty, with its schema; return the names created."""
+        made: set[str] = set()
         created = []
         for name in names:
-            if not self.exists(name):
-                schema, parts = TABLES[name]
+            stored = self.stored(name)
+            if stored not in made and not self.exists(stored):
+                schema, parts = TABLES[stored]
                 empty = self.spark.createDataFrame([], schema)
                 writer = empty.write.mode("append")
                 if parts:
                     writer = writer.partitionBy(*parts)
-                writer.parquet(self.path(name))
+                writer.parquet(self.path(stored))
+                made.add(stored)
+            if stored in made:
                 created.append(name)
         return created
 
     def table(self, name: str) -> DataFrame:
-        """The table as stored, with its declared column order."""
-        schema, _ = TABLES[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*[f.name for f in schema])
+        """The table as stored, with its declared column order.
+
+        ``staged_segments`` and ``rejected_segments`` read one ``valid``
+        partition of the imported segments, so the other is never scanned.
+        """
+        stored = self.stored(name)
+        df = self.spark.read.schema(TABLES[stored][0]).parquet(self.path(stored))
+        if name in IMPORT_VIEWS:
+            df = df.where(F.col("valid") == F.lit(IMPORT_VIEWS[name][0]))
+        return df.select(*[f.name for f in self.schema(name)])
 
     def write_days(self, name: str, df: DataFrame, rng: DateRange | None = None,
                    mode: str = "overwrite", sort_within: tuple[str, ...] = ()) -> None:
         """Write a date-partitioned table, replacing only the days present in ``df``."""
+        if name in IMPORT_VIEWS:
+            raise ValueError(f"{name} is read from {IMPORTED}; write that table")
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
         if mode == "overwrite" and rng is not None and not rng.whole_days:

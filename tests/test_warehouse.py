@@ -1,6 +1,7 @@
 """Warehouse writes: day overwrite, append parity, key-checked appends and table creation."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,19 @@ from callscope import schemas
 from callscope.functions.dates import DateRange
 from callscope.plans import pipeline
 from callscope.session import fresh_folder
+from callscope.sources.tables import Sources
 from callscope.sources.warehouse import CORE_TABLES, Warehouse
 
 
-def staged(spark, days, text="x"):
-    rows = [(i, f"c{i}", "1", None, "S", d, "600", 0, 1, None, "A", 0, 1, text)
+def local(path):
+    """The local file path of a ``file:`` URI."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def calls(spark, days, text="x"):
+    rows = [(f"k{i}", f"c{i}", "1", None, "S", d, "600", 0, 1, None, 0, 1, text)
             for i, d in enumerate(days)]
-    return spark.createDataFrame(rows, schemas.STAGED_SEGMENTS)
+    return spark.createDataFrame(rows, schemas.CALLS)
 
 
 def test_ensure_tables_twice(spark):
@@ -28,17 +35,40 @@ def test_overwrite_replaces_only_written_days(spark):
     wh = Warehouse(spark, fresh_folder(spark, "days-test"))
     rng = DateRange.of("2024-03-01", "2024-03-03")
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
-    wh.write_days("staged_segments", staged(spark, [d1, d2, d2]), rng)
-    wh.write_days("staged_segments", staged(spark, [d2], text="new"), rng)
-    rows = wh.table("staged_segments").collect()
+    wh.write_days("calls", calls(spark, [d1, d2, d2]), rng)
+    wh.write_days("calls", calls(spark, [d2], text="new"), rng)
+    rows = wh.table("calls").collect()
     assert sorted((r["date"], r["text"]) for r in rows) == [(d1, "x"), (d2, "new")]
-    wh.write_days("staged_segments", staged(spark, [d1]), rng, mode="append")
-    assert wh.table("staged_segments").where(F.col("date") == d1).count() == 2
+    wh.write_days("calls", calls(spark, [d1]), rng, mode="append")
+    assert wh.table("calls").where(F.col("date") == d1).count() == 2
     with pytest.raises(ValueError):
-        wh.write_days("staged_segments", staged(spark, [d1]),
+        wh.write_days("calls", calls(spark, [d1]),
                       DateRange.of("2024-03-01", "2024-03-03", "midnight"))
 
 
+def test_import_writes_one_table_read_as_staged_and_rejected(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "import-test"))
+    wh.ensure_tables()
+    rng = DateRange.of("2024-03-01", "2024-03-31")
+    queue = spark.createDataFrame(
+        [("a", "551", None, "COMPLETEAGENT", dt.datetime(2024, 3, 1, 9), "600", 1, 1, None, 0, 30, "SIP/101"),
+         ("b", "551", None, "COMPLETEAGENT", dt.datetime(2024, 3, 2, 9), "600", 1, 1, None, 0, None, "SIP/101")],
+        schemas.QUEUE_CALLS)
+    segments = spark.createDataFrame(
+        [(1, "a", "A", 0.5, 2.0, "oi"), (2, "a", "AB", 1.0, 2.0, "longo"), (3, "b", "B", 0.0, 1.0, "sem duração")],
+        schemas.SEGMENTS)
+    pipeline.import_segments(Sources(segments, queue, None, None, None, None), wh, rng)
+    staged = wh.table("staged_segments")
+    assert staged.columns == [f.name for f in schemas.STAGED_SEGMENTS]
+    assert [(r["segment_id"], r["start_time"]) for r in staged.collect()] == [(1, 0)]
+    rejected = {r["segment_id"]: r["reasons"] for r in wh.table("rejected_segments").collect()}
+    assert rejected == {2: ["speaker"], 3: ["duration"]}
+    parts = {p.split("=")[1] for p in os.listdir(local(wh.path("staged_segments")) + "/date=2024-03-01")}
+    assert parts == {"true", "false"}
+    with pytest.raises(ValueError):
+        wh.write_days("staged_segments", staged, rng)
+
+
 def test_dimensions_and_analyses_merge_are_idempotent(spark):
     wh = Warehouse(spark, fresh_folder(spark, "merge-test"))
     wh.ensure_tables()
