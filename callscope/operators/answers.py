@@ -29,9 +29,23 @@ def extract_reply(model_replies: DataFrame) -> DataFrame:
                                  F.col("_body"))).drop("_body")
 
 
+def usable_replies(model_replies: DataFrame) -> DataFrame:
+    """Reply rows whose body holds a usable ``content``, with the body parsed once.
+
+    The parsed body comes out of ``inline`` over a one-element array.  Filters
+    on what a generator yields stay above it, so the optimizer cannot push the
+    usability test (or a later test on the answers) below the parse and
+    evaluate the parse again inside the filter.
+    """
+    body = F.inline(F.array(F.struct(F.try_parse_json(F.col("response_json")).alias("_body"))))
+    parsed = model_replies.select(*[F.col(c) for c in model_replies.columns], body)
+    rows = parsed.withColumn("content", body_content(F.col("_body")))
+    return rows.where(F.col("content").isNotNull()).drop("_body")
+
+
 def parse_answers(model_replies: DataFrame) -> DataFrame:
     """Usable reply rows with ``parsed`` and the six answers (NULL when not parsed)."""
-    ok = extract_reply(model_replies).where(F.col("outcome") == "ok")
+    ok = usable_replies(model_replies)
     return with_answers(ok.select("callid", "requested_at", "attempt", "content"))
 
 

@@ -64,3 +64,11 @@ def test_pending_calls_shuffle_transcript_lines_once(spark, folder):
 def test_queries_stay_in_the_jvm(spark, folder, name):
     plan = plan_of(getattr(jobs, name)(spark, folder))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+@pytest.mark.parametrize("name", ["extract_reply", "parse_answers", "missing_sections", "parse_replies",
+                                  "pending_calls"])
+def test_reply_bodies_are_parsed_once(spark, folder, name):
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    physical = plan.split("== Physical Plan ==")[-1]
+    assert physical.count("parseJson") == 1
