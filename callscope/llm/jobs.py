@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.llm import boilerplate, mixing, sharding, urls
+from callscope.llm import boilerplate, mixing, near_copies, sharding, urls, vectors
 
 SHARDS = tuple(f"shard-{n:03}" for n in range(64))
 
@@ -44,6 +44,16 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(docs, ["doc_id"], SHARDS)
 
 
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return near_copies.group_near_copies(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near copies of every embedding vector with the same label."""
+    return vectors.link_vectors(table(spark, folder, "embeddings"))
+
+
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the site rules."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
