@@ -119,8 +119,10 @@ def _block_links(distinct: DataFrame, threshold: float) -> DataFrame:
     if largest:
         # A bounded sample fits the cells; they only steer the work, not the result.
         cells = min(MAX_CELLS, -(-largest["count"] // CELL_ROWS))
+        chosen = (distinct.where(F.size("embedding") == largest["length"]).select("id")
+                  .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS))
         sample = (distinct.where(F.size("embedding") == largest["length"])
-                  .orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("embedding").toPandas())
+                  .join(F.broadcast(chosen), "id", "left_semi").select("embedding").toPandas())
         centroids = distinct.sparkSession.sparkContext.broadcast(fit_cells(unit(sample["embedding"]), cells))
 
     def deal(batches):
