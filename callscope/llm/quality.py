@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000  # of each kind, at most; the features of these rows reach the driver
-ROUNDS = 1500
+SAMPLE_ROWS = 4_000  # of each kind, at most; the features of these rows reach the driver
+ROUNDS = 400
 RATE = 0.05
 HIDDEN = 16
 SENTENCE_ENDS = b".!?"
@@ -127,15 +127,17 @@ def fit_from_positives(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
     return net
 
 
-def sample_shapes(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Features of at most ``rows`` documents, chosen by a hash of the id."""
+def sample_shapes(docs: DataFrame, ids: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
+    """Features of at most ``rows`` documents among ``ids``, chosen by a hash of the id."""
+
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(shapes(texts)))
 
-    # Only ids are sorted; at most ``rows`` of them are broadcast.
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(features(F.col("text").cast("binary")).alias("x")).toPandas()["x"]
+    # Only ids are joined and sorted; at most ``rows`` of them are broadcast, so text stays in place.
+    chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    found = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+             .select(features(F.col("text").cast("binary")).alias("x")).toPandas()["x"])
     return np.stack(found.to_list()) if len(found) else np.zeros((0, FEATURES))
 
 
@@ -147,8 +149,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
     """
     labels = labels.where("quality is not null").select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0]
-    positive = sample_shapes(docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
-    return fit_from_positives(positive, sample_shapes(docs), prior) if len(positive) else None
+    good = docs.select("doc_id").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    positive = sample_shapes(docs, good)
+    return fit_from_positives(positive, sample_shapes(docs, docs), prior) if len(positive) else None
 
 
 def quality_score(model: Network | None, docs: DataFrame):
