@@ -9,6 +9,7 @@ range is March 2024 unless a job says otherwise.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,13 @@ def _calls(src: Sources, rng: DateRange = RANGE) -> DataFrame:
     return pipeline.calls_from_sources(src, rng)
 
 
+def _pending(src: Sources, retry_unparsed: bool = False) -> DataFrame:
+    """Pending calls; answered ones leave the queue side first, so only the others are assembled."""
+    done = enrich.answered_calls(src.call_analyses, src.model_replies, retry_unparsed)
+    open_calls = replace(src, queue_calls=src.queue_calls.join(done, "callid", "left_anti"))
+    return enrich.one_row_per_call(enrich.eligible_calls(_calls(open_calls))).select("callid", "text")
+
+
 def _call_rows(src: Sources, rng: DateRange = RANGE) -> DataFrame:
     """The nine keys of every call row, without assembling transcripts."""
     return _staged(src, rng).select(*schemas.CALL_KEYS).distinct()
@@ -184,7 +192,7 @@ def assemble_calls(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "assemble")
     src = _src(spark, folder)
     pipeline.import_segments(src, wh, RANGE)
-    pipeline.assemble_calls(wh, RANGE, hot=assemble.hot_calls(src.segments, "uniqueid"))
+    pipeline.assemble_calls(wh, RANGE)
     return wh.table("calls").drop("id")
 
 
@@ -246,30 +254,29 @@ def one_row_per_call(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_calls(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return enrich.pending_calls(_calls(src), src.call_analyses, src.model_replies)
+    return _pending(src)
 
 
 def pending_calls_retry_unparsed(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return enrich.pending_calls(_calls(src), src.call_analyses, src.model_replies,
-                                retry_unparsed=True)
+    return _pending(src, retry_unparsed=True)
 
 
 def next_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The next 100 pending calls after call id ``1710000000.0``."""
     src = _src(spark, folder)
-    pending = enrich.pending_calls(_calls(src), src.call_analyses, src.model_replies)
+    pending = _pending(src)
     return enrich.next_calls(pending, "1710000000.0", 100)
 
 
 def serialize_call(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return enrich.serialize_call(enrich.pending_calls(_calls(src), src.call_analyses, src.model_replies))
+    return enrich.serialize_call(_pending(src))
 
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return enrich.build_requests(enrich.pending_calls(_calls(src), src.call_analyses, src.model_replies))
+    return enrich.build_requests(_pending(src))
 
 
 def extract_reply(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,6 +413,13 @@ def analysis_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.analysis_backlog(_call_rows(src), src.call_analyses, src.model_replies)
 
 
+def analyst_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per analyst and call date of March 2024, calls answered, analysed and resolved."""
+    src = _src(spark, folder)
+    return summaries.analyst_outcomes(ingest.calls_in_range(src.queue_calls, RANGE), _call_rows(src),
+                                      src.call_analyses, src.analysts)
+
+
 # --- whole runs -----------------------------------------------------------
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,9 @@ utterance, ordered by start second, then utterance id (then line text, so
 equal keys never leave the order open).  A NULL speaker drops the line but
 still counts for the bounds; a group with no line has a NULL transcript.
 
-Skew: one call may hold a large share of all utterances (an open line
-recorded all day).  Calls above ``hot_rows`` utterances are folded in two
-levels: first per ``chunk_seconds`` window of start time, in parallel, then
-the ordered chunks are joined.  Other calls take the single-level fold, so
-their text is shuffled once.
+One call may hold a large share of all utterances (an open line recorded all
+day).  So every call is folded in two levels: first per ``chunk_seconds`` window
+of start time, in parallel, then the ordered chunks are joined.
 """
 
 from __future__ import annotations
@@ -21,9 +19,7 @@ from pyspark.sql import functions as F
 from callscope.functions.text import speaker_label, transcript_line
 from callscope.schemas import CALL_KEYS
 
-HOT_ROWS = 50_000
-MAX_HOT_CALLS = 1_000
-CHUNK_SECONDS = 60
+CHUNK_SECONDS = 600
 
 _ORDERED_LINES = "listagg(line, '') WITHIN GROUP (ORDER BY start_time, segment_id, line)"
 _ORDERED_CHUNKS = "listagg(chunk_text, '') WITHIN GROUP (ORDER BY chunk)"
@@ -38,58 +34,26 @@ def with_lines(staged: DataFrame) -> DataFrame:
                                                 F.col("end_time"), F.col("text"))))
 
 
-def hot_calls(df: DataFrame, key: str = "callid", hot_rows: int = HOT_ROWS,
-              max_hot: int = MAX_HOT_CALLS) -> list[str]:
-    """Call ids holding more than ``hot_rows`` rows, largest first, at most ``max_hot``.
+def assemble(staged: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """One row per nine-key group with ``start_time``, ``end_time`` and ``text``.
 
-    Runs one small job over the key column.  The list only routes calls to
-    the two-level fold; a call left off it still gets the exact result.
+    The first exchange is on call id and chunk: without it the partitioning of a
+    join on the call id would satisfy the grouping and keep a call in one task.
+    The second, on the call id alone, is reused by later per-call steps.
     """
-    rows = (df.groupBy(key).count().where(F.col("count") > hot_rows)
-            .orderBy(F.desc("count"), key).limit(max_hot).collect())
-    return [r[0] for r in rows]
-
-
-def _fold(lines: DataFrame) -> DataFrame:
-    # Exchanging on the call id alone satisfies the nine-key grouping, and a
-    # later per-call step (one row per call, a join on the call id) reuses it,
-    # so transcripts are not shuffled a second time.
-    return lines.repartition("callid").groupBy(*CALL_KEYS).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.expr(_ORDERED_LINES).alias("text"))
-
-
-def _fold_chunked(lines: DataFrame, chunk_seconds: int) -> DataFrame:
-    chunked = lines.withColumn("chunk", F.floor(F.col("start_time") / F.lit(chunk_seconds)))
-    partial = chunked.groupBy(*CALL_KEYS, "chunk").agg(
+    lines = with_lines(staged).select(
+        *CALL_KEYS, "segment_id", "start_time", "end_time", "line",
+        F.floor(F.col("start_time") / F.lit(chunk_seconds)).alias("chunk"))
+    chunks = lines.repartition("callid", "chunk").groupBy(*CALL_KEYS, "chunk").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.expr(_ORDERED_LINES).alias("chunk_text"))
-    return partial.repartition("callid").groupBy(*CALL_KEYS).agg(
+    return chunks.repartition("callid").groupBy(*CALL_KEYS).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.expr(_ORDERED_CHUNKS).alias("text"))
 
 
-def assemble(staged: DataFrame, hot: list[str] | None = None, hot_rows: int = HOT_ROWS,
-             chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """One row per nine-key group with ``start_time``, ``end_time`` and ``text``.
-
-    ``hot`` lists the call ids to fold in two levels; when omitted it is found
-    with :func:`hot_calls` over ``staged``.
-    """
-    lines = with_lines(staged).select(*CALL_KEYS, "segment_id", "start_time", "end_time", "line")
-    if hot is None:
-        hot = hot_calls(staged, "callid", hot_rows)
-    if not hot:
-        return _fold(lines)
-    is_hot = F.col("callid").isin(*hot)
-    cold = _fold(lines.where(~is_hot))
-    warm = _fold_chunked(lines.where(is_hot), chunk_seconds)
-    return cold.unionByName(warm)
-
-
 def call_groups(staged: DataFrame) -> DataFrame:
     """Nine-key groups with their staged row count and count of rows with a speaker."""
     return staged.groupBy(*CALL_KEYS).agg(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from callscope import schemas
 from callscope.functions.dates import DateRange
 from callscope.operators.ingest import calls_in_range
-from callscope.operators.joins import broadcast_if_small
 from callscope.operators.report import analyst_match, join_analyses_calls
 
 
@@ -66,12 +65,12 @@ def repeated_segments(segments: DataFrame) -> DataFrame:
     """Utterance ids extracted more than once: rows and distinct rows.
 
     Repeated ids are found from the id column alone; only their rows are then
-    compared in full, behind a size-checked broadcast of the repeated ids.
+    compared in full.
     """
     cols = [f.name for f in schemas.SEGMENTS]
     ids = (segments.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
            .where(F.col("n") >= 2).select("id"))
-    repeated = segments.join(broadcast_if_small(ids), "id", "left_semi")
+    repeated = segments.join(ids, "id", "left_semi")
     distinct_rows = repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return distinct_rows.groupBy("id").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

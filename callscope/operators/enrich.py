@@ -13,6 +13,7 @@ repeat paid requests on every action.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import time
@@ -184,6 +185,14 @@ class RetryPolicy:
         return min(wait, remaining)
 
 
+def reset_time(header: str | None) -> float | None:
+    """Reset time in seconds since 1970; None without a header or when it is no number."""
+    try:
+        return float(header) if header else None
+    except ValueError:
+        return None
+
+
 @dataclass
 class HttpChatClient:
     """Chat-completion endpoint over HTTPS; the key is read on the executor."""
@@ -203,9 +212,8 @@ class HttpChatClient:
         except urllib.error.HTTPError as err:
             reset = err.headers.get("X-RateLimit-Reset") if err.headers else None
             body = err.read().decode("utf-8", "replace") if err.fp else None
-            return ModelResponse(err.code, body, f"HTTP {err.code}: {err.reason}",
-                                 float(reset) if reset else None)
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            return ModelResponse(err.code, body, f"HTTP {err.code}: {err.reason}", reset_time(reset))
+        except (OSError, http.client.HTTPException) as err:
             return ModelResponse(None, None, f"transport error: {err}")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.text import agent_extension
-from callscope.operators.joins import broadcast_if_small
 
 # Report columns: internal name and display header, in export order.
 REPORT_COLUMNS = (
@@ -45,18 +44,17 @@ def join_analyses_calls(analyses: DataFrame, calls: DataFrame) -> DataFrame:
 
 def analyst_match(df: DataFrame, analysts: DataFrame, agente: str = "agente") -> DataFrame:
     """Add ``analyst_id``, ``analyst_name`` and ``analyst_team`` by extension text."""
-    a = broadcast_if_small(analysts.select(
+    a = analysts.select(
         F.col("id").alias("analyst_id"), F.col("name").alias("analyst_name"),
         F.col("team").alias("analyst_team"),
-        F.col("id").cast("string").alias("_id_text")))
+        F.col("id").cast("string").alias("_id_text"))
     return (df.join(a, agent_extension(df[agente]) == a["_id_text"], "left")
             .drop("_id_text"))
 
 
 def team_match(df: DataFrame, teams: DataFrame, team: str = "analyst_team") -> DataFrame:
     """Add ``team_name`` from the teams row whose id as text equals ``team``."""
-    t = broadcast_if_small(teams.select(F.col("team").alias("team_name"),
-                                        F.col("id").cast("string").alias("_team_text")))
+    t = teams.select(F.col("team").alias("team_name"), F.col("id").cast("string").alias("_team_text"))
     return df.join(t, df[team] == t["_team_text"], "left").drop("_team_text")
 
 

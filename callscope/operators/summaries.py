@@ -5,9 +5,11 @@
 * :func:`reply_latency`: per analysed call, how long after the call entered
   the queue its first usable model reply came, and on which attempt;
 * :func:`analysis_backlog`: per call date, eligible calls split into stored,
-  answered but not stored yet, and still pending.
+  answered but not stored yet, and still pending;
+* :func:`analyst_outcomes`: per analyst and call date, calls answered, analysed
+  and resolved, the per-person view of the report.
 
-All three aggregate per key before they join, so only per-call or per-group
+All aggregate per key before they join, so only per-call or per-group
 rows are shuffled, and every join is on the call id.
 """
 
@@ -16,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.text import strip_ws
 from callscope.operators.answers import extract_reply
 from callscope.operators.enrich import EXCLUDED_STATUSES, eligible_calls
+from callscope.operators.report import analyst_match
 
 # Answers to question 6 counted as resolved and as not resolved, after trimming
 # and upper-casing (the model writes them in mixed case, with or without accent).
@@ -92,3 +96,26 @@ def analysis_backlog(call_rows: DataFrame, call_analyses: DataFrame, model_repli
         F.count_if(is_stored).alias("stored_calls"),
         F.count_if(~is_stored & is_replied).alias("replied_calls"),
         F.count_if(~is_stored & ~is_replied).alias("pending_calls"))
+
+
+def analyst_outcomes(queue_calls: DataFrame, calls: DataFrame, analyses: DataFrame,
+                     analysts: DataFrame) -> DataFrame:
+    """Per analyst and call date: distinct calls answered, analysed and marked resolved.
+
+    A call is answered when one of its queue records names the analyst, and
+    analysed when an assembled row of it does and an analysis is stored.
+    """
+    def per_analyst(rows: DataFrame, *counts):
+        matched = analyst_match(rows, analysts).where(F.col("analyst_id").isNotNull())
+        return matched.groupBy("date", "analyst_id", F.col("analyst_name").alias("analista")).agg(*counts)
+
+    answered = per_analyst(queue_calls.select("callid", F.to_date("timestamp").alias("date"), "agente"),
+                           F.count_distinct("callid").alias("answered"))
+    stored = analyses.groupBy("callid").agg(
+        F.max(F.coalesce(F.lower(strip_ws(F.col("problema_resolvido"))) == "sim", F.lit(False))).alias("ok"))
+    rows = calls.select("callid", "date", "agente").distinct().join(stored, "callid")
+    analysed = per_analyst(rows, F.count_distinct("callid").alias("analysed"),
+                           F.count_distinct(F.when(F.col("ok"), F.col("callid"))).alias("resolved"))
+    out = answered.join(analysed.drop("analista"), ["date", "analyst_id"], "left")
+    return out.select("date", "analyst_id", "analista", "answered",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("analysed", "resolved")])

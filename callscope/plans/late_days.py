@@ -29,7 +29,7 @@ def touched_days(late_segments: DataFrame, queue_calls: DataFrame, rng: DateRang
 
 
 def reassemble_late_days(sources: Sources, late_segments: DataFrame, wh: Warehouse,
-                         rng: DateRange, hot: list[str] | None = None) -> list[dt.date]:
+                         rng: DateRange) -> list[dt.date]:
     """Re-import and re-assemble the days late utterances touch; return those days."""
     if not rng.whole_days:
         raise ValueError("rebuilding days overwrites them and needs whole days, "
@@ -44,5 +44,5 @@ def reassemble_late_days(sources: Sources, late_segments: DataFrame, wh: Warehou
     validated = ingest.import_rows(sources.segments, queue, rng).where(in_days)
     wh.write_days("imported_segments", ingest.imported_rows(validated), rng)
     staged = wh.table("staged_segments").where(in_days)
-    wh.write_days("calls", with_call_keys(assemble.assemble(staged, hot)), rng, sort_within=CALL_ORDER)
+    wh.write_days("calls", with_call_keys(assemble.assemble(staged)), rng, sort_within=CALL_ORDER)
     return days

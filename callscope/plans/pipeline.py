@@ -28,14 +28,14 @@ from callscope.sources.warehouse import Warehouse
 
 CALL_ORDER = ("date", "callid", "start_time")
 # Staged files are sorted by call so a read of a few calls skips row groups.
-STAGED_ORDER = ("callid", "start_time", "segment_id")
+STAGED_ORDER = ("valid", "callid", "start_time", "segment_id")
 
 
 def import_segments(sources: Sources, wh: Warehouse, rng: DateRange, mode: str = "overwrite") -> None:
     """Stage the valid joined rows of the range by date; quarantine the rest.
 
-    All validated rows are written in one pass, partitioned by date and
-    validity: the staged rows and the quarantine are the two ``valid`` parts.
+    All validated rows are written in one pass, partitioned by date, so a row
+    that has become valid or invalid since the last import leaves its old place.
     """
     validated = ingest.import_rows(sources.segments, sources.queue_calls, rng)
     wh.write_days("imported_segments", ingest.imported_rows(validated), rng, mode,
@@ -50,23 +50,16 @@ def with_call_keys(calls: DataFrame) -> DataFrame:
     return calls.withColumn("id", row_key(*schemas.CALL_KEYS))
 
 
-def assemble_calls(wh: Warehouse, rng: DateRange, mode: str = "overwrite",
-                   hot: list[str] | None = None) -> None:
+def assemble_calls(wh: Warehouse, rng: DateRange, mode: str = "overwrite") -> None:
     """Assemble the staged days of the range into calls, replacing those days."""
-    calls = with_call_keys(assemble.assemble(staged_in_range(wh, rng), hot))
+    calls = with_call_keys(assemble.assemble(staged_in_range(wh, rng)))
     wh.write_days("calls", calls, rng, mode, sort_within=CALL_ORDER)
 
 
-def calls_from_sources(sources: Sources, rng: DateRange, hot: list[str] | None = None) -> DataFrame:
-    """Assembled call rows computed from the sources, without writing anything.
-
-    Hot calls are found on the utterance ids, before the join, unless given.
-    """
+def calls_from_sources(sources: Sources, rng: DateRange) -> DataFrame:
+    """Assembled call rows computed from the sources, without writing anything."""
     validated = ingest.import_rows(sources.segments, sources.queue_calls, rng)
-    staged = ingest.staged_rows(validated).where(rng.date_filter("date"))
-    if hot is None:
-        hot = assemble.hot_calls(sources.segments, "uniqueid")
-    return assemble.assemble(staged, hot)
+    return assemble.assemble(ingest.staged_rows(validated).where(rng.date_filter("date")))
 
 
 def _new_ids(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -147,12 +140,15 @@ def table_fingerprint(df: DataFrame, skip: tuple[str, ...] = ("id",)) -> tuple[i
 # ---------------------------------------------------------------------------
 # End-to-end run with restart
 
-STAGES = ("dimensions", "import", "assemble", "analyses", "report")
+STAGES = ("dimensions", "import", "assemble", "requests", "analyses", "report")
 
 
 @dataclass
 class StageLog:
-    """Finished stages of a run, kept as a small Parquet table beside the warehouse."""
+    """Finished stages of a run, kept as a small Parquet table beside the warehouse.
+
+    Once the last stage has finished, the next run starts with the first one.
+    """
 
     spark: SparkSession
     path: str
@@ -164,8 +160,10 @@ class StageLog:
                 .parquet(self.path)
         except AnalysisException:
             return set()
-        return {r["stage"] for r in log.where(F.col("run_key") == self.run_key)
-                .select("stage").distinct().collect()}
+        times = {r["stage"]: r["count"] for r in log.where(F.col("run_key") == self.run_key)
+                 .groupBy("stage").count().collect()}
+        whole_runs = times.get(STAGES[-1], 0)
+        return {stage for stage, n in times.items() if n > whole_runs}
 
     def finish(self, stage: str) -> None:
         row = [(self.run_key, stage, dt.datetime.now())]
@@ -174,10 +172,13 @@ class StageLog:
 
 
 def run_all(sources: Sources, wh: Warehouse, rng: DateRange, report_path: str,
-            stop_after: str | None = None) -> list[str]:
+            stop_after: str | None = None, client_factory=None, **request_options) -> list[str]:
     """Import, assemble, merge analyses and export the report; return the stages run.
 
-    ``stop_after`` ends the run after that stage, as a stop would.
+    With a ``client_factory`` the pending calls are sent to the model, with the
+    options of :func:`request_analyses`.  Replies stored by this or an earlier
+    run are merged like those of the sources.  ``stop_after`` ends the run after
+    that stage, as a stop would.  A range can be run again after it is complete.
     """
     wh.ensure_tables()
     log = StageLog(wh.spark, f"{wh.root}/_stage_log",
@@ -194,8 +195,16 @@ def run_all(sources: Sources, wh: Warehouse, rng: DateRange, report_path: str,
             import_segments(sources, wh, rng)
         elif stage == "assemble":
             assemble_calls(wh, rng)
+        elif stage == "requests":
+            if client_factory is not None:
+                calls = wh.table("calls").where(rng.date_filter("date"))
+                request_analyses(calls, wh.table("analyses"), sources.model_replies, wh, client_factory,
+                                 **request_options)
         elif stage == "analyses":
-            store_analyses(wh, sources.model_replies)
+            replies = sources.model_replies
+            if wh.exists("replies"):
+                replies = replies.unionByName(wh.table("replies"))
+            store_analyses(wh, replies)
         elif stage == "report":
             report = build_report(wh.table("analyses"), wh.table("calls").where(rng.date_filter("date")),
                                   wh.table("analysts"), wh.table("teams"))

@@ -4,12 +4,11 @@ Every write is safe to repeat:
 
 * imported segments and calls are partitioned by ``date`` and written with
   dynamic partition overwrite, so a rerun of a range replaces exactly the
-  days it produced and leaves other days untouched.  Imported segments are
-  also partitioned by ``valid``; ``staged_segments`` and
-  ``rejected_segments`` are read as their valid and invalid parts, so an
-  import writes both in one pass;
-* analyses, replies, dimensions and the raw copy are appended only for keys
-  not yet present (an anti join on the key before the append).
+  days it produced and leaves other days untouched.  ``staged_segments`` and
+  ``rejected_segments`` are the valid and invalid rows of the imported
+  segments, so an import replaces both in one pass;
+* analyses, replies and dimensions are appended only for keys not yet present
+  (an anti join on the key before the append).  The raw copy is appended as it is.
 
 ``mode="append"`` on the partitioned tables appends every run instead,
 doubling rows on a rerun.  Overwriting
@@ -28,7 +27,7 @@ from callscope import schemas
 from callscope.functions.dates import DateRange
 
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
-    "imported_segments": (schemas.IMPORTED_SEGMENTS, ("date", "valid")),
+    "imported_segments": (schemas.IMPORTED_SEGMENTS, ("date",)),
     "calls": (schemas.CALLS, ("date",)),
     "analyses": (schemas.CALL_ANALYSES, ()),
     "responses": (schemas.RESPONSES, ()),
@@ -99,8 +98,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The table as stored, with its declared column order.
 
-        ``staged_segments`` and ``rejected_segments`` read one ``valid``
-        partition of the imported segments, so the other is never scanned.
+        ``staged_segments`` and ``rejected_segments`` filter the imported
+        segments, whose files are sorted by ``valid``.
         """
         stored = self.stored(name)
         df = self.spark.read.schema(TABLES[stored][0]).parquet(self.path(stored))

@@ -1,4 +1,4 @@
-"""Assembly: the transcript fold against a plain Python version, both fold paths."""
+"""Assembly: the transcript fold against a plain Python version."""
 
 import datetime as dt
 import os
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from callscope import schemas
 from callscope.functions.dates import MARCH_2024, DateRange
-from callscope.operators import assemble, enrich, ingest
-from callscope.plans import pipeline
+from callscope.operators import assemble, ingest
 from callscope.sources.tables import Sources
 
 KEYS = schemas.CALL_KEYS
@@ -62,40 +61,31 @@ def make_rows(seed=7, n=400):
     return rows
 
 
-def run(spark, rows, hot, chunk_seconds=60):
+def run(spark, rows, chunk_seconds=60):
     df = spark.createDataFrame([tuple(r[f.name] for f in schemas.STAGED_SEGMENTS) for r in rows],
                                schemas.STAGED_SEGMENTS).repartition(3)
-    out = assemble.assemble(df, hot=hot, chunk_seconds=chunk_seconds).collect()
+    out = assemble.assemble(df, chunk_seconds=chunk_seconds).collect()
     return {tuple(r[k] for k in KEYS): (r["start_time"], r["end_time"], r["text"]) for r in out}
 
 
-def test_single_level_fold_matches_python(spark):
-    rows = make_rows()
-    assert run(spark, rows, hot=[]) == brute_force(rows)
-
-
-def test_two_level_fold_matches_python(spark):
+@pytest.mark.parametrize("chunk_seconds", [1, 50, 10_000])
+def test_fold_matches_python(spark, chunk_seconds):
     rows = make_rows(seed=11)
-    assert run(spark, rows, hot=["hot", "c2"], chunk_seconds=50) == brute_force(rows)
+    assert run(spark, rows, chunk_seconds) == brute_force(rows)
 
 
 def test_line_format_and_null_transcript(spark):
     rows = make_rows(seed=3, n=40)
-    got = run(spark, rows, hot=[])
+    got = run(spark, rows)
     mute = [v for k, v in got.items() if k[0] == "mute"]
     assert mute and all(text is None for _, _, text in mute)
     example = spark.createDataFrame(
         [(1, "c", "x", None, "S", dt.date(2024, 3, 1), "600", 0, 1, None, "A", 0, 3, "Bom dia")],
         schemas.STAGED_SEGMENTS)
-    text = assemble.assemble(example, hot=[]).collect()[0]["text"]
+    text = assemble.assemble(example).collect()[0]["text"]
     assert text == "(Atendente:, Start: 0, End: 3) Bom dia\n"
 
 
-def test_hot_calls_are_found_by_count(spark):
-    df = spark.createDataFrame([("big",)] * 30 + [("small",)] * 3, "uniqueid string")
-    assert assemble.hot_calls(df, "uniqueid", hot_rows=10) == ["big"]
-
-
 def test_tied_start_calls(spark):
     rows = [(1, "t", 5), (2, "t", 5), (2, "t", 5), (3, "t", 9), (4, "u", 1), (4, "u", 1)]
     base = dict(caller_id="1", transfer=None, status="S", date=dt.date(2024, 3, 1), queue="600",
@@ -107,27 +97,11 @@ def test_tied_start_calls(spark):
     assert got == [("t", 1, 3)]
 
 
-def test_per_call_steps_agree_on_both_fold_paths(spark, data_dir):
-    """One row per call and pending calls read the fold's call-id partitioning on either path."""
-    src = Sources.from_folder(spark, os.path.join(data_dir, "sf0.01"))
-    rng = DateRange.of(*MARCH_2024)
-    hot = assemble.hot_calls(src.segments, "uniqueid", hot_rows=100, max_hot=3)
-    assert hot
-    steps = {
-        "one_row_per_call": lambda c: enrich.one_row_per_call(enrich.eligible_calls(c)),
-        "pending_calls": lambda c: enrich.pending_calls(c, src.call_analyses, src.model_replies),
-    }
-    for name, step in steps.items():
-        plain = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=[])).collect())
-        split = Counter(tuple(r) for r in step(pipeline.calls_from_sources(src, rng, hot=hot)).collect())
-        assert plain == split, name
-
-
 @pytest.mark.parametrize("seed,partitions", [(1, 1), (2, 7), (3, 13)])
 def test_transcripts_do_not_depend_on_row_order_or_partitions(spark, data_dir, seed, partitions):
     src = Sources.from_folder(spark, os.path.join(data_dir, "odd"))
     rng = DateRange.of(*MARCH_2024)
     staged = ingest.staged_rows(ingest.import_rows(src.segments, src.queue_calls, rng))
-    baseline = Counter(tuple(r) for r in assemble.assemble(staged, hot=[]).collect())
+    baseline = Counter(tuple(r) for r in assemble.assemble(staged).collect())
     shuffled = staged.orderBy(F.rand(seed)).repartition(partitions)
-    assert Counter(tuple(r) for r in assemble.assemble(shuffled, hot=[]).collect()) == baseline
+    assert Counter(tuple(r) for r in assemble.assemble(shuffled).collect()) == baseline

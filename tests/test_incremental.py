@@ -48,7 +48,7 @@ def rows_of(df, cols):
 
 def batch_calls(spark, segments):
     src = Sources(segments, queue(spark), None, None, None, None)
-    return pipeline.calls_from_sources(src, RANGE, hot=[])
+    return pipeline.calls_from_sources(src, RANGE)
 
 
 def test_stream_replay_neither_loses_nor_doubles(spark):
@@ -59,7 +59,7 @@ def test_stream_replay_neither_loses_nor_doubles(spark):
 
     def run():
         stream = spark.readStream.schema(schemas.SEGMENTS).option("maxFilesPerTrigger", 1).parquet(incoming)
-        start_stream_import(stream, queue(spark), wh, RANGE, checkpoint, hot=[]).awaitTermination()
+        start_stream_import(stream, queue(spark), wh, RANGE, checkpoint).awaitTermination()
 
     for d in parts[:2]:
         d.coalesce(1).write.mode("append").parquet(incoming)
@@ -91,13 +91,13 @@ def test_late_days_rebuild_only_touched_days(spark):
     early = parts[0].unionByName(parts[2])
     src_early = Sources(early, queue(spark), None, None, None, None)
     pipeline.import_segments(src_early, wh, RANGE)
-    pipeline.assemble_calls(wh, RANGE, hot=[])
+    pipeline.assemble_calls(wh, RANGE)
     day3_dir = local(f"{wh.path('calls')}/date=2024-03-03")
     day3_files = sorted(os.listdir(day3_dir))
 
     everything = early.unionByName(parts[1])
     src = Sources(everything, queue(spark), None, None, None, None)
-    days = late_days.reassemble_late_days(src, parts[1], wh, RANGE, hot=[])
+    days = late_days.reassemble_late_days(src, parts[1], wh, RANGE)
     assert days == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
     assert sorted(os.listdir(day3_dir)) == day3_files
     cols = KEYS + ["start_time", "end_time", "text"]

@@ -1,7 +1,6 @@
 """Warehouse writes: day overwrite, append parity, key-checked appends and table creation."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +62,15 @@ def test_import_writes_one_table_read_as_staged_and_rejected(spark):
     assert [(r["segment_id"], r["start_time"]) for r in staged.collect()] == [(1, 0)]
     rejected = {r["segment_id"]: r["reasons"] for r in wh.table("rejected_segments").collect()}
     assert rejected == {2: ["speaker"], 3: ["duration"]}
-    parts = {p.split("=")[1] for p in os.listdir(local(wh.path("staged_segments")) + "/date=2024-03-01")}
-    assert parts == {"true", "false"}
     with pytest.raises(ValueError):
         wh.write_days("staged_segments", staged, rng)
 
+    # A row that was rejected is corrected and a valid one broken: both leave their old place.
+    swapped = segments.withColumn("speaker", F.when(F.col("id") == 2, "A").otherwise("AB"))
+    pipeline.import_segments(Sources(swapped, queue, None, None, None, None), wh, rng)
+    assert [r["segment_id"] for r in wh.table("staged_segments").collect()] == [2]
+    assert sorted(r["segment_id"] for r in wh.table("rejected_segments").collect()) == [1, 3]
+
 
 def test_dimensions_and_analyses_merge_are_idempotent(spark):
     wh = Warehouse(spark, fresh_folder(spark, "merge-test"))
