@@ -32,7 +32,7 @@ SECTION_LABELS = (
     "Problema resolvido",
 )
 
-CONTENT_PATH = "$.choices[0].message.content"
+CONTENT_PATH = "$[0].choices[0].message.content"
 
 
 def marker(k: int) -> str:
@@ -40,13 +40,28 @@ def marker(k: int) -> str:
     return f"{k}{WS}*[-:]"
 
 
+def parse_body(response_json: Column) -> Column:
+    """A body parsed as the first item of a JSON array that ends with a 0 (a variant).
+
+    The parser ignores what follows a JSON value.  Inside the array it cannot:
+    anything but one whole value breaks the array or moves the 0.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), response_json, F.lit(",0]")))
+
+
+def is_valid(body: Column) -> Column:
+    """Whether the text given to :func:`parse_body` was exactly one JSON value."""
+    end = F.schema_of_variant(F.try_variant_get(body, "$[1]", "variant"))
+    return F.coalesce(end == "BIGINT", F.lit(False)) & F.try_variant_get(body, "$[2]", "variant").isNull()
+
+
 def body_content(body: Column) -> Column:
-    """``choices[0].message.content`` of a parsed body (a variant) when it is a string.
+    """``choices[0].message.content`` of a parsed body when it is valid and this is a string.
 
     A non-empty ``choices`` array is implied by a present first element.
     """
     member = F.try_variant_get(body, CONTENT_PATH, "variant")
-    return F.when(F.schema_of_variant(member) == F.lit("STRING"),
+    return F.when(is_valid(body) & (F.schema_of_variant(member) == F.lit("STRING")),
                   F.try_variant_get(body, CONTENT_PATH, "string"))
 
 
@@ -56,18 +71,18 @@ def reply_content(response_json: Column) -> Column:
     JSON escapes are decoded.  Where the parsed body is needed more than once,
     parse it once into a column and use :func:`body_content` on it.
     """
-    return body_content(F.try_parse_json(response_json))
+    return body_content(parse_body(response_json))
 
 
 def reply_outcome(response_json: Column, status_code: Column, content: Column,
                   body: Column | None = None) -> Column:
-    """``ok``, ``invalid`` (cut-off body), ``failed`` (non-200 or no status) or ``empty``.
+    """``ok``, ``invalid`` (not one JSON value, such as a cut-off body), ``failed`` (non-200 or no status) or ``empty``.
 
     ``body`` is the parsed body when it is already a column.
     """
-    parsed = F.try_parse_json(response_json) if body is None else body
+    parsed = parse_body(response_json) if body is None else body
     return (F.when(content.isNotNull(), F.lit("ok"))
-            .when(response_json.isNotNull() & parsed.isNull(), F.lit("invalid"))
+            .when(response_json.isNotNull() & ~is_valid(parsed), F.lit("invalid"))
             .when(status_code.isNull() | (status_code != 200), F.lit("failed"))
             .otherwise(F.lit("empty")))
 

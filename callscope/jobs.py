@@ -21,7 +21,7 @@ from callscope.functions.keys import row_key
 from callscope.functions.offsets import whole_seconds as whole_seconds_of
 from callscope.functions.text import agent_extension as extension_of
 from callscope.functions.text import speaker_label, transcript_line
-from callscope.operators import answers, assemble, diagnostics, enrich, ingest, report, summaries
+from callscope.operators import answers, assemble, diagnostics, enrich, ingest, problems, report, summaries, talk
 from callscope.operators.ordering import with_positions
 from callscope.plans import pipeline
 from callscope.session import fresh_folder
@@ -57,8 +57,13 @@ def _pending(src: Sources, retry_unparsed: bool = False) -> DataFrame:
 
 
 def _call_rows(src: Sources, rng: DateRange = RANGE) -> DataFrame:
-    """The nine keys of every call row, without assembling transcripts."""
-    return _staged(src, rng).select(*schemas.CALL_KEYS).distinct()
+    """The nine keys of every call row: queue records of calls with a valid utterance."""
+    spoken = ingest.valid_utterances(src.segments).select("callid").distinct()
+    return ingest.valid_calls(src.queue_calls, rng).join(spoken, "callid", "left_semi").distinct()
+
+
+def _totals(src: Sources, rng: DateRange = RANGE) -> DataFrame:
+    return assemble.call_totals(ingest.valid_utterances(src.segments), ingest.valid_calls(src.queue_calls, rng))
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -210,11 +215,11 @@ def transcript_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def call_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return assemble.call_groups(_staged(_src(spark, folder)))
+    return _totals(_src(spark, folder)).select(*schemas.CALL_KEYS, "n_segments", "n_lines")
 
 
 def call_speech_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return assemble.call_speech_bounds(_staged(_src(spark, folder)))
+    return _totals(_src(spark, folder)).select(*schemas.CALL_KEYS, "start_time", "end_time")
 
 
 def tied_start_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,16 +227,15 @@ def tied_start_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_transcript_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return assemble.null_transcript_calls(_staged(_src(spark, folder)))
+    return assemble.null_transcript_calls(_totals(_src(spark, folder)))
 
 
 def longest_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    return assemble.longest_transcripts(_calls(_src(spark, folder)))
+    return assemble.longest_transcripts(_totals(_src(spark, folder)))
 
 
 def sorted_calls(spark: SparkSession, folder: str) -> DataFrame:
-    bounds = assemble.call_speech_bounds(_staged(_src(spark, folder)))
-    keyed = bounds.select("callid", "date", "start_time", "queue")
+    keyed = _totals(_src(spark, folder)).select("callid", "date", "start_time", "queue")
     # The queue breaks the remaining ties, so positions are fixed for the columns shown.
     out = with_positions(keyed, [F.col("date"), F.col("callid"), F.col("start_time"), F.col("queue")])
     return out.select("position", "callid", "date", "start_time", "queue")
@@ -246,6 +250,11 @@ def not_sent_calls(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.not_sent_calls(_call_rows(_src(spark, folder)))
 
 
+def talk_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call, how long each side spoke, both at once and nobody."""
+    return talk.talk_balance(_src(spark, folder).segments)
+
+
 # --- analysis -------------------------------------------------------------
 
 def one_row_per_call(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +288,11 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.build_requests(_pending(src))
 
 
+def split_long_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The transcript of every eligible call in parts that fit one request."""
+    return enrich.split_texts(one_row_per_call(spark, folder).select("callid", "text"))
+
+
 def extract_reply(spark: SparkSession, folder: str) -> DataFrame:
     return answers.extract_reply(_src(spark, folder).model_replies).select(
         "callid", "requested_at", "attempt", "content", "outcome")
@@ -420,6 +434,11 @@ def analyst_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                                       src.call_analyses, src.analysts)
 
 
+def suggest_solutions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unresolved call, the solutions of the most similar resolved ones."""
+    return problems.suggest_solutions(_src(spark, folder).call_analyses)
+
+
 # --- whole runs -----------------------------------------------------------
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:

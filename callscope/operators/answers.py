@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.replies import body_content, missing_sections, reply_outcome, with_answers
+from callscope.functions.replies import body_content, missing_sections, parse_body, reply_outcome, with_answers
 from callscope.schemas import ANSWER_COLUMNS
 
 
@@ -22,7 +22,7 @@ def extract_reply(model_replies: DataFrame) -> DataFrame:
     The body is parsed once, in its own projection, and both columns read
     that parse.
     """
-    parsed = model_replies.withColumn("_body", F.try_parse_json(F.col("response_json")))
+    parsed = model_replies.withColumn("_body", parse_body(F.col("response_json")))
     with_content = parsed.withColumn("content", body_content(F.col("_body")))
     return with_content.withColumn(
         "outcome", reply_outcome(F.col("response_json"), F.col("status_code"), F.col("content"),
@@ -37,7 +37,7 @@ def usable_replies(model_replies: DataFrame) -> DataFrame:
     usability test (or a later test on the answers) below the parse and
     evaluate the parse again inside the filter.
     """
-    body = F.inline(F.array(F.struct(F.try_parse_json(F.col("response_json")).alias("_body"))))
+    body = F.inline(F.array(F.struct(parse_body(F.col("response_json")).alias("_body"))))
     parsed = model_replies.select(*[F.col(c) for c in model_replies.columns], body)
     rows = parsed.withColumn("content", body_content(F.col("_body")))
     return rows.where(F.col("content").isNotNull()).drop("_body")

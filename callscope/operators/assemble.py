@@ -54,17 +54,22 @@ def assemble(staged: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame
         F.expr(_ORDERED_CHUNKS).alias("text"))
 
 
-def call_groups(staged: DataFrame) -> DataFrame:
-    """Nine-key groups with their staged row count and count of rows with a speaker."""
-    return staged.groupBy(*CALL_KEYS).agg(
-        F.count(F.lit(1)).alias("n_segments"),
-        F.count("speaker").alias("n_lines"))
+def call_totals(utterances: DataFrame, calls: DataFrame) -> DataFrame:
+    """The nine keys of every call row with the size of its transcript, which is not built.
 
-
-def call_speech_bounds(staged: DataFrame) -> DataFrame:
-    return staged.groupBy(*CALL_KEYS).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"))
+    ``utterances`` and ``calls`` are the valid ones.  Utterances are added up per
+    call before they meet the queue records, so one row per call is joined.
+    Equal queue records repeat the utterances of a call, as in the import.
+    """
+    lines = with_lines(utterances)
+    spoken = lines.groupBy("callid").agg(
+        F.count(F.lit(1)).alias("n_segments"), F.count("speaker").alias("n_lines"),
+        F.sum(F.char_length("line")).alias("n_chars"),
+        F.sum(F.regexp_count("line", F.lit("\n"))).alias("n_newlines"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
+    rows = calls.groupBy(*CALL_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    sums = [(F.col(c) * F.col("copies")).alias(c) for c in ("n_segments", "n_lines", "n_chars", "n_newlines")]
+    return rows.join(spoken, "callid").select(*CALL_KEYS, *sums, "start_time", "end_time")
 
 
 def tied_start_calls(staged: DataFrame) -> DataFrame:
@@ -77,17 +82,12 @@ def tied_start_calls(staged: DataFrame) -> DataFrame:
         F.sum("rows").alias("tied_rows"))
 
 
-def null_transcript_calls(staged: DataFrame) -> DataFrame:
+def null_transcript_calls(totals: DataFrame) -> DataFrame:
     """Call rows whose transcript is NULL: no staged row of the group has a speaker."""
-    return (call_groups(staged).where(F.col("n_lines") == 0)
-            .select(*CALL_KEYS, "n_segments"))
+    return totals.where(F.col("n_lines") == 0).select(*CALL_KEYS, "n_segments")
 
 
-def longest_transcripts(calls: DataFrame, k: int = 10) -> DataFrame:
+def longest_transcripts(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` call rows with the most characters of transcript (a top-k report)."""
-    sized = (calls.where(F.col("text").isNotNull())
-             .select("callid", "date",
-                     F.char_length("text").cast("long").alias("n_chars"),
-                     (F.char_length("text") - F.char_length(F.regexp_replace("text", "\n", "")))
-                     .cast("long").alias("n_lines")))
+    sized = totals.where(F.col("n_lines") > 0).select("callid", "date", "n_chars", F.col("n_newlines").alias("n_lines"))
     return sized.orderBy(F.desc("n_chars"), "callid", "date").limit(k)

@@ -2,7 +2,7 @@
 
 Selection is declarative: eligible call rows (status other than the excluded
 ones, compared exactly), one row per call, minus calls already stored or
-already answered.  The model call is the only Python step of the library:
+already answered.  The model call runs in Python:
 ``request_replies`` runs the requests in a fixed number of partitions with
 ``mapInPandas``, one client per partition, under :class:`RetryPolicy`, and
 returns one row per attempt in the layout of ``model_replies``.  Write that
@@ -22,6 +22,7 @@ import urllib.request
 from dataclasses import dataclass, field
 from typing import Callable, Iterator, Protocol
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +90,17 @@ def pending_calls(calls: DataFrame, call_analyses: DataFrame, model_replies: Dat
     return chosen.join(done, "callid", "left_anti")
 
 
+def calls_to_send(calls: DataFrame, done: DataFrame, replies: DataFrame, k: int) -> DataFrame:
+    """``callid`` of ``k`` eligible calls not in ``done``, those with the fewest stored attempts first.
+
+    So calls that keep failing do not hold up the others.
+    """
+    tried = replies.groupBy("callid").agg(F.count("*").alias("attempts"))
+    open_calls = eligible_calls(calls).select("callid").distinct().join(done, "callid", "left_anti")
+    return (open_calls.join(tried, "callid", "left").orderBy(F.coalesce("attempts", F.lit(0)), "callid")
+            .limit(k).select("callid"))
+
+
 def next_calls(pending: DataFrame, after: str | None, k: int) -> DataFrame:
     """The first ``k`` pending call ids above ``after`` in binary order, ranked from 1."""
     rows = pending if after is None else pending.where(F.col("callid") > F.lit(after))
@@ -102,6 +114,31 @@ def serialize_call(pending: DataFrame) -> DataFrame:
                                               {"ignoreNullFields": "false"}).alias("record"))
 
 
+def split_texts(calls: DataFrame, most_chars: int = 20_000) -> DataFrame:
+    """``callid, part, text``: each text in parts of at most ``most_chars`` characters.
+
+    A part ends at the last line end that fits, or at the limit when a single
+    line is longer.  The parts joined in order give the text back; NULL and empty
+    texts have none.
+    """
+    def parts(text: str) -> list[str]:
+        out, start = [], 0
+        while start < len(text):
+            end = start + most_chars
+            if end < len(text):
+                end = text.rfind("\n", start, end) + 1 or end
+            out.append(text[start:end])
+            start = end
+        return out
+
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(parts)
+
+    return (calls.where(F.col("text").isNotNull()).select("callid", F.posexplode(split("text")).alias("part", "text"))
+            .withColumn("part", F.col("part") + 1))
+
+
 def build_requests(pending: DataFrame, model: str = MODEL, system_prompt: str = SYSTEM_PROMPT,
                    questions=QUESTIONS) -> DataFrame:
     """One chat-completion request body per call: ``callid, request``."""
@@ -230,7 +267,10 @@ def _send_all(rows, client: ChatClient, policy: RetryPolicy, clock: Clock,
                 clock.sleep(last_sent + min_interval - clock.now())
             sent_at = clock.now()
             last_sent = sent_at
-            resp = client.complete(request, policy.timeout_seconds)
+            try:
+                resp = client.complete(request, policy.timeout_seconds)
+            except Exception as err:  # replies already paid for must not be lost with this one
+                resp = ModelResponse(None, None, f"client error: {err!r}")
             out.append({
                 "callid": callid,
                 "requested_at": dt.datetime.fromtimestamp(sent_at, dt.timezone.utc).replace(tzinfo=None),
@@ -259,8 +299,6 @@ def request_replies(requests: DataFrame, client_factory: Callable[[], ChatClient
     ``requests_per_second`` is divided evenly among them, since executors
     share no limiter.  Speculative execution must stay off.
     """
-    import pandas as pd
-
     min_interval = 0.0 if not requests_per_second else partitions / requests_per_second
     columns = [f.name for f in schemas.MODEL_REPLIES]
 
@@ -283,14 +321,16 @@ def _seconds_between(later: str, earlier: str):
 def retry_schedule(model_replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Wait before each retry: as the policy prescribes it and as it was observed.
 
-    Per call, attempts are ordered by number; for each attempt after the
-    first, the previous status decides the prescribed wait (the server's reset
+    Per call, attempts are ordered by time, and each attempt number 1 starts
+    afresh, as a later run does.  For every further attempt, the previous status decides the prescribed wait (the server's reset
     time is not stored, so a 429 takes the default rate-limit wait).
-    ``elapsed`` is the time since the call's first attempt.
+    ``elapsed`` is the time since the first attempt of that run.
     """
     rows = model_replies.dropDuplicates(["callid", "attempt", "requested_at"])
-    w = Window.partitionBy("callid").orderBy("attempt", "requested_at")
-    first = F.min("requested_at").over(Window.partitionBy("callid"))
+    runs = F.count_if(F.col("attempt") == 1).over(Window.partitionBy("callid").orderBy("requested_at", "attempt"))
+    rows = rows.withColumn("run", runs)
+    w = Window.partitionBy("callid", "run").orderBy("requested_at", "attempt")
+    first = F.min("requested_at").over(Window.partitionBy("callid", "run"))
     prev = rows.select(
         "callid", "attempt", "requested_at", "status_code",
         F.lag("status_code").over(w).alias("previous_status"),

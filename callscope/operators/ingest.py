@@ -23,6 +23,7 @@ from callscope.functions.offsets import whole_seconds, zero_if_missing
 
 QUEUE_COLUMNS = ("caller_id", "transfer", "status", "timestamp", "queue",
                  "holdtime", "duration", "agente")
+UTTERANCE_CHECKS = ("speaker", "start_time", "end_time")
 
 
 def calls_in_range(queue_calls: DataFrame, rng: DateRange) -> DataFrame:
@@ -54,9 +55,12 @@ def fill_defaults(joined: DataFrame) -> DataFrame:
     missing when empty or blank; other text is kept for :func:`validate`,
     which rejects what is not a whole number.
     """
-    out = joined.withColumn("holdtime", zero_if_missing(F.col("holdtime"), 0).cast("int"))
+    return _fill_offsets(joined.withColumn("holdtime", zero_if_missing(F.col("holdtime"), 0).cast("int")))
+
+
+def _fill_offsets(out: DataFrame) -> DataFrame:
     for name in ("start", "end"):
-        if _is_text(joined, name):
+        if _is_text(out, name):
             blank = F.nullif(F.trim(F.col(name)), F.lit(""))
             out = out.withColumn(name, zero_if_missing(blank, "0"))
         else:
@@ -64,10 +68,10 @@ def fill_defaults(joined: DataFrame) -> DataFrame:
     return out
 
 
-def _reasons() -> Column:
-    """Failing columns of a joined row, in check order; empty when the row is valid."""
+def _reasons(columns: tuple[str, ...] = schemas.CHECK_ORDER) -> Column:
+    """Those of ``columns`` that fail in a row, in check order; empty when the row is valid."""
     checks: dict[str, Column] = {}
-    for name in schemas.CHECK_ORDER:
+    for name in columns:
         failing: list[Column] = []
         if name in schemas.REQUIRED:
             failing.append(F.col(name).isNull())
@@ -93,12 +97,30 @@ def validate(joined: DataFrame) -> DataFrame:
                 "caller_id", "transfer", "status", "timestamp",
                 F.to_date("timestamp").alias("date"),
                 "queue", "holdtime", "duration", "agente", "speaker", "start", "end",
-                whole_seconds(F.col("start"), filled.schema["start"].dataType).alias("start_time"),
-                whole_seconds(F.col("end"), filled.schema["end"].dataType).alias("end_time"),
+                *_offsets(filled),
                 "text")
             .withColumn("reasons", _reasons()))
 
 
+def _offsets(filled: DataFrame) -> list[Column]:
+    return [whole_seconds(F.col(name), filled.schema[name].dataType).alias(f"{name}_time") for name in ("start", "end")]
+
+
+def valid_utterances(segments: DataFrame) -> DataFrame:
+    """Utterances that can be staged, if their call has a valid queue record."""
+    filled = _fill_offsets(segments)
+    rows = filled.select(F.col("id").alias("segment_id"), F.col("uniqueid").alias("callid"), "speaker", "text",
+                         *_offsets(filled))
+    return rows.where(F.size(_reasons(UTTERANCE_CHECKS)) == 0)
+
+
+def valid_calls(queue_calls: DataFrame, rng: DateRange) -> DataFrame:
+    """The nine keys of the queue records in range whose utterances can be staged."""
+    rows = (calls_in_range(queue_calls, rng).withColumn("date", F.to_date("timestamp"))
+            .withColumn("holdtime", zero_if_missing(F.col("holdtime"), 0).cast("int")).select(*schemas.CALL_KEYS))
+    return rows.where(F.size(_reasons(schemas.CALL_KEYS)) == 0)
+
+
 def staged_rows(validated: DataFrame) -> DataFrame:
     """Valid rows in the staged layout."""
     return (validated.where(F.size("reasons") == 0)

@@ -86,8 +86,8 @@ def analysis_backlog(call_rows: DataFrame, call_analyses: DataFrame, model_repli
     """
     calls = eligible_calls(call_rows, excluded).groupBy("callid").agg(F.min("date").alias("date"))
     stored = call_analyses.select("callid").distinct().withColumn("stored", F.lit(True))
-    replied = (extract_reply(model_replies).where(F.col("outcome") == "ok")
-               .select("callid").distinct().withColumn("replied", F.lit(True)))
+    # A flag per call rather than a row filter keeps each body parsed once.
+    replied = extract_reply(model_replies).groupBy("callid").agg(F.max(F.col("outcome") == "ok").alias("replied"))
     joined = calls.join(stored, "callid", "left").join(replied, "callid", "left")
     is_stored = F.coalesce(F.col("stored"), F.lit(False))
     is_replied = F.coalesce(F.col("replied"), F.lit(False))

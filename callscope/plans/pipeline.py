@@ -1,7 +1,7 @@
 """The stages as warehouse jobs, and the end-to-end run.
 
 Each stage reads its inputs, writes its tables and can be repeated:
-``import_segments`` and ``assemble_calls`` replace the days they produce,
+``import_segments`` and ``assemble_calls`` replace the days of their range,
 ``store_analyses`` appends only calls not stored yet.  ``run_all`` records
 each finished stage in a small stage log, so a restart after a stop redoes
 only the stages that did not finish.
@@ -10,6 +10,7 @@ only the stages that did not finish.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +23,7 @@ from callscope.functions.dates import DateRange
 from callscope.functions.keys import row_fingerprint, row_key
 from callscope.operators import answers, assemble, enrich, ingest
 from callscope.operators.report import build_report
+from callscope.session import fresh_folder
 from callscope.sources.export import export_report
 from callscope.sources.tables import Sources
 from callscope.sources.warehouse import Warehouse
@@ -39,7 +41,7 @@ def import_segments(sources: Sources, wh: Warehouse, rng: DateRange, mode: str =
     """
     validated = ingest.import_rows(sources.segments, sources.queue_calls, rng)
     wh.write_days("imported_segments", ingest.imported_rows(validated), rng, mode,
-                  sort_within=STAGED_ORDER)
+                  sort_within=STAGED_ORDER, every_day=True)
 
 
 def staged_in_range(wh: Warehouse, rng: DateRange) -> DataFrame:
@@ -53,7 +55,7 @@ def with_call_keys(calls: DataFrame) -> DataFrame:
 def assemble_calls(wh: Warehouse, rng: DateRange, mode: str = "overwrite") -> None:
     """Assemble the staged days of the range into calls, replacing those days."""
     calls = with_call_keys(assemble.assemble(staged_in_range(wh, rng)))
-    wh.write_days("calls", calls, rng, mode, sort_within=CALL_ORDER)
+    wh.write_days("calls", calls, rng, mode, sort_within=CALL_ORDER, every_day=True)
 
 
 def calls_from_sources(sources: Sources, rng: DateRange) -> DataFrame:
@@ -86,6 +88,11 @@ def store_analyses(wh: Warehouse, model_replies: DataFrame) -> None:
         parsed.unpersist()
 
 
+def unparsed_replies(wh: Warehouse) -> DataFrame:
+    """Quarantined replies of calls that no later reply has settled."""
+    return wh.table("unparsed_replies").join(wh.table("analyses").select("callid"), "callid", "left_anti")
+
+
 def seed_analyses(wh: Warehouse, call_analyses: DataFrame) -> None:
     """Load analyses stored by earlier runs, once: only if the table is still empty."""
     if wh.table("analyses").limit(1).count() == 0:
@@ -106,23 +113,36 @@ def store_replies(wh: Warehouse, model_replies: DataFrame) -> None:
 def request_analyses(calls: DataFrame, call_analyses: DataFrame, model_replies: DataFrame,
                      wh: Warehouse, client_factory, policy=None, partitions: int = 4,
                      requests_per_second: float | None = None, clock_factory=None,
-                     retry_unparsed: bool = False) -> DataFrame:
-    """Send every pending call to the model once and append the raw replies.
-
-    The requests run inside the write, so each is paid for once; the returned
-    DataFrame reads the stored replies back.  A rerun sends only calls still
-    pending, because calls with a usable reply stored are no longer pending.
+                     retry_unparsed: bool = False, max_calls: int | None = None, slices: int = 10,
+                     after_slice: Callable[[int], None] | None = None) -> DataFrame:
+    """Send pending calls to the model, at most ``max_calls``, and append the raw replies.
+
+    The requests are sent in ``slices`` that are stored one by one, so a stop
+    loses the replies of one slice at most.  They run inside the write, so each is
+    paid for once; the returned DataFrame reads the stored replies back.  A
+    rerun sends only calls still pending, because calls with a usable reply
+    stored are no longer pending.  ``after_slice`` is called with the number of
+    slices stored so far.
     """
     stored = wh.table("replies") if wh.exists("replies") else None
     replies = model_replies if stored is None else model_replies.unionByName(stored)
+    if max_calls is not None:
+        done = enrich.answered_calls(call_analyses, replies, retry_unparsed)
+        calls = calls.join(enrich.calls_to_send(calls, done, replies, max_calls), "callid", "left_semi")
     pending = enrich.pending_calls(calls, call_analyses, replies, retry_unparsed)
-    requests = enrich.build_requests(pending)
+    path = fresh_folder(wh.spark, "requests")
+    (enrich.build_requests(pending).withColumn("slice", F.pmod(F.xxhash64("callid"), F.lit(slices)).cast("int"))
+     .write.partitionBy("slice").parquet(path))
+    requests = wh.spark.read.schema("callid string, request string, slice int").parquet(path)
     kwargs = {"partitions": partitions, "requests_per_second": requests_per_second}
     if policy is not None:
         kwargs["policy"] = policy
     if clock_factory is not None:
         kwargs["clock_factory"] = clock_factory
-    wh.append("replies", enrich.request_replies(requests, client_factory, **kwargs))
+    for n in range(slices):
+        wh.append("replies", enrich.request_replies(requests.where(F.col("slice") == n), client_factory, **kwargs))
+        if after_slice is not None:
+            after_slice(n + 1)
     return wh.table("replies")
 
 

@@ -22,6 +22,8 @@ SCALE_CONFIG = {
     # two writes; let adaptive execution re-plan inside those plans too, so a
     # skewed call is split there and small shuffles are coalesced.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A JSON object may repeat a key; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Each task's model requests share one quota: never duplicate tasks.
     "spark.speculation": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -11,17 +11,33 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from callscope import schemas
 
 
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its types.
+
+    Some extracts deliver offsets as text.  Text stays text, for the import to
+    fill in defaults and reject what is not a number; other values that do not fit
+    become NULL.
+    """
+    def column(field: T.StructField):
+        text = isinstance(df.schema[field.name].dataType, T.StringType)
+        keep = text and field.name in ("start", "end")
+        return df[field.name] if keep else df[field.name].try_cast(field.dataType).alias(field.name)
+
+    return df.select(*[column(f) for f in schema])
+
+
 def read_segments_jdbc(spark: SparkSession, url: str, table: str, lower_id: int,
                        upper_id: int, num_partitions: int,
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Utterances read in ``num_partitions`` id ranges."""
     df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
                          numPartitions=num_partitions, properties=properties or {})
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.SEGMENTS])
+    return typed(df, schemas.SEGMENTS)
 
 
 def read_queue_calls_jdbc(spark: SparkSession, url: str, table: str, first_day: dt.date,
@@ -36,4 +52,4 @@ def read_queue_calls_jdbc(spark: SparkSession, url: str, table: str, first_day:
         predicates.append(f"timestamp >= '{day:%Y-%m-%d} 00:00:00' "
                           f"AND timestamp < '{nxt:%Y-%m-%d} 00:00:00'")
     df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.QUEUE_CALLS])
+    return typed(df, schemas.QUEUE_CALLS)

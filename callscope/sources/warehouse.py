@@ -3,8 +3,8 @@
 Every write is safe to repeat:
 
 * imported segments and calls are partitioned by ``date`` and written with
-  dynamic partition overwrite, so a rerun of a range replaces exactly the
-  days it produced and leaves other days untouched.  ``staged_segments`` and
+  dynamic partition overwrite, so a rerun of a range replaces exactly its
+  days and leaves other days untouched.  ``staged_segments`` and
   ``rejected_segments`` are the valid and invalid rows of the imported
   segments, so an import replaces both in one pass;
 * analyses, replies and dimensions are appended only for keys not yet present
@@ -51,6 +51,10 @@ IMPORT_VIEWS: dict[str, tuple[bool, T.StructType]] = {
 CORE_TABLES = ("staged_segments", "calls", "analyses", "analysts", "teams")
 
 
+# Tables in which a day without rows is stored as one row of NULLs, so that it can be replaced.
+MARKED_DAYS = (IMPORTED, "calls")
+
+
 class Warehouse:
     """Tables under one root folder, one sub-folder per table."""
 
@@ -103,13 +107,19 @@ class Warehouse:
         """
         stored = self.stored(name)
         df = self.spark.read.schema(TABLES[stored][0]).parquet(self.path(stored))
+        if stored in MARKED_DAYS:
+            df = df.where(F.col("callid").isNotNull())
         if name in IMPORT_VIEWS:
             df = df.where(F.col("valid") == F.lit(IMPORT_VIEWS[name][0]))
         return df.select(*[f.name for f in self.schema(name)])
 
     def write_days(self, name: str, df: DataFrame, rng: DateRange | None = None,
-                   mode: str = "overwrite", sort_within: tuple[str, ...] = ()) -> None:
-        """Write a date-partitioned table, replacing only the days present in ``df``."""
+                   mode: str = "overwrite", sort_within: tuple[str, ...] = (), every_day: bool = False) -> None:
+        """Write a date-partitioned table, replacing only the days present in ``df``.
+
+        With ``every_day`` all days of ``rng`` are replaced, also those for which
+        ``df`` has no rows any more.
+        """
         if name in IMPORT_VIEWS:
             raise ValueError(f"{name} is read from {IMPORTED}; write that table")
         if mode not in ("overwrite", "append"):
@@ -119,6 +129,9 @@ class Warehouse:
                              "only part of the last day (use mode='append')")
         schema, parts = TABLES[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        if every_day and mode == "overwrite":
+            days = self.spark.createDataFrame([(day,) for day in rng.days()], "date date")
+            out = out.unionByName(days, allowMissingColumns=True)
         # Rebalance on the partition columns: adaptive execution splits each
         # day into tasks of the advisory size, so a day is written as a few
         # large files rather than one small file per upstream task.

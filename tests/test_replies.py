@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from callscope import schemas
 from callscope.functions.replies import SECTION_LABELS, missing_sections, with_answers
 from callscope.operators import answers
 from callscope.schemas import ANSWER_COLUMNS
@@ -114,3 +115,13 @@ def test_latest_usable_reply_wins(spark):
     assert good_df.count() == 0
     bad = {r["callid"]: r["content"] for r in bad_df.collect()}
     assert bad == {"x": "sem marcadores", "y": "sem marcadores"}
+
+
+def test_a_body_is_one_json_value(spark):
+    good = '{"choices": [{"message": {"content": "x"}}]}'  # made up for the test
+    bodies = {"good": good, "repeated key": '{"id": 1, "id": 2, ' + good[1:], "trailing text": good + " xyz",
+              "two": good + good, "comma": good + "," + good, "bracket": good + "] x", "cut": good[:-3],
+              "empty": "", "other": "7"}
+    rows = spark.createDataFrame([(k, None, 1, 200, b, None) for k, b in bodies.items()], schemas.MODEL_REPLIES)
+    got = {r["callid"]: r["outcome"] for r in answers.extract_reply(rows).collect()}
+    assert got == {k: {"good": "ok", "repeated key": "ok", "other": "empty"}.get(k, "invalid") for k in bodies}
