@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.components import connected_components, meet_in_blocks
+from callscope.llm.blocks import meet_in_blocks
 from callscope.llm.tables import saved
+from callscope.operators.components import connected_components
 
 HASH_SEED = 42
 PIVOTS = np.array([xxhash.xxh64_intdigest(b"pivot", n) for n in range(16)], np.uint64)
@@ -138,11 +139,12 @@ def group_near_copies(docs: DataFrame, words_per_shingle: int = 4, bits: int = 4
     ``docs`` has ``doc_id`` and ``text``.  Documents link at ``bits`` or fewer
     differing bits; ``component_id`` is the smallest ``doc_id`` reachable.
     NULL and empty texts all have the fingerprint 0 and link like any others.
-    Repeated rows are returned as often as they come.
+    Repeated rows are returned as often as they come.  A row without ``doc_id``
+    joins the group of its own fingerprint only.
     """
     prints = saved(fingerprints(docs, words_per_shingle), "fingerprints")
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(nodes, bits))
+    groups = connected_components(fingerprint_links(nodes.where("node is not null"), bits))
     known = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(known, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.components import connected_components, meet_in_blocks
+from callscope.llm.blocks import meet_in_blocks
 from callscope.llm.tables import saved
+from callscope.operators.components import connected_components
 
 CELL_ROWS = 2048
 MAX_CELLS = 256
