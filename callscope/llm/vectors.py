@@ -83,10 +83,10 @@ def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with a label and a vector of finite numbers that is not zero."""
+    """Rows with an id, a label and a vector of finite numbers that is not zero."""
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(F.col("label").isNotNull() & x.isNotNull() & finite & F.exists(x, lambda v: v != 0))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & x.isNotNull() & finite & F.exists(x, lambda v: v != 0))
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -96,7 +96,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     label and length link at a cosine of ``threshold`` or more, in double
     precision.  ``n_links`` counts the other rows linked directly, and one row
     per component is kept, the one with the smallest id.  Rows with a NULL
-    label, or a vector that is NULL, zero or not finite, link with nothing.
+    id or label, or a vector that is NULL, zero or not finite, link with nothing
+    and are kept.
     """
     vectors = vectors.select("vec_id", "label", "embedding")
     distinct = saved(usable(vectors).groupBy("label", "embedding")
@@ -108,9 +109,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         "label", "embedding", F.coalesce("component", "id").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     out = vectors.join(known, ["label", "embedding"], "left")
-    component = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                      component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    named = F.col("vec_id").isNotNull()
+    component = F.when(named, F.coalesce("component", "vec_id"))
+    return out.select("vec_id", F.coalesce(F.when(named, F.col("links")), F.lit(0)).cast("long").alias("n_links"),
+                      component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
 def _block_links(distinct: DataFrame, threshold: float) -> DataFrame:

@@ -105,3 +105,10 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, threshold):
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_vectors(empty).count() == 0
+
+
+def test_vectors_without_an_id(spark):
+    rows = [(None, "a", [1.0, 0.0]), (None, "a", [0.0, 1.0]), (7, "a", [1.0, 0.0]), (8, "a", [1.0, 0.1])]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(
+        map(str, [(None, 0, None, True), (None, 0, None, True), (7, 1, 7, True), (8, 1, 7, False)]))
