@@ -163,8 +163,11 @@ RAW_SEGMENTS = T.StructType([
 ])
 
 # Rows staged by the continuous import carry the micro-batch that wrote them.
-STAGED_STREAM = T.StructType(list(STAGED_SEGMENTS.fields) + [T.StructField("batch_id", T.LongType())])
-REJECTED_STREAM = T.StructType(list(REJECTED_SEGMENTS.fields) + [T.StructField("batch_id", T.LongType())])
+# The continuous import splits its days by a hash of the call id, the bucket.
+_BUCKET, _BATCH = T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())
+STAGED_STREAM = T.StructType([*STAGED_SEGMENTS.fields, _BUCKET, _BATCH])
+REJECTED_STREAM = T.StructType([*REJECTED_SEGMENTS.fields, _BATCH])
+CALLS_STREAM = T.StructType([*CALLS.fields, _BUCKET])
 
 # Maximum length, in characters, of each staged text column.
 STRING_LIMITS = {

@@ -36,8 +36,9 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "teams": (schemas.TEAMS, ()),
     "raw_segments": (schemas.RAW_SEGMENTS, ()),
     "replies": (schemas.MODEL_REPLIES, ()),
-    "staged_stream": (schemas.STAGED_STREAM, ("date", "batch_id")),
+    "staged_stream": (schemas.STAGED_STREAM, ("date", "bucket", "batch_id")),
     "rejected_stream": (schemas.REJECTED_STREAM, ("date", "batch_id")),
+    "calls_stream": (schemas.CALLS_STREAM, ("date", "bucket")),
 }
 
 # Tables read as one part of the imported segments: (valid, schema).

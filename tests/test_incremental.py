@@ -13,7 +13,7 @@ from callscope.plans import late_days, pipeline
 from callscope.session import fresh_folder
 from callscope.sources.tables import Sources
 from callscope.sources.warehouse import Warehouse
-from callscope.streaming.stream_import import start_stream_import, stream_staged
+from callscope.streaming.stream_import import start_stream_import, stream_calls, stream_staged
 
 RANGE = DateRange.of("2024-03-01", "2024-03-31")
 KEYS = list(schemas.CALL_KEYS)
@@ -75,15 +75,41 @@ def test_stream_replay_neither_loses_nor_doubles(spark):
 
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
     cols = KEYS + ["start_time", "end_time", "text"]
-    assert rows_of(wh.table("calls").drop("id"), cols) == rows_of(batch_calls(spark, everything), cols)
+    assert rows_of(stream_calls(wh), cols) == rows_of(batch_calls(spark, everything), cols)
     staged_cols = [f.name for f in schemas.STAGED_SEGMENTS]
     expected = ingest.staged_rows(ingest.import_rows(everything, queue(spark), RANGE))
     assert rows_of(stream_staged(wh), staged_cols) == rows_of(expected, staged_cols)
     assert wh.table("rejected_stream").count() == 1
-    call_a = wh.table("calls").where(F.col("callid") == "a").collect()[0]
+    call_a = stream_calls(wh).where(F.col("callid") == "a").collect()[0]
     assert call_a["text"].count("\n") == 3
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_calls(spark):
+    base = fresh_folder(spark, "bucket-test")
+    wh = Warehouse(spark, f"{base}/wh")
+    day = dt.datetime(2024, 3, 1, 9)
+    calls = [f"call-{n}" for n in range(12)]
+    queued = spark.createDataFrame([(c, "551", None, "COMPLETEAGENT", day, "600", 1, 1, None, None, 30, "SIP/101")
+                                    for c in calls], schemas.QUEUE_CALLS)
+
+    def files():
+        return {r["name"]: r["callids"] for r in wh.table("calls_stream").groupBy(F.input_file_name().alias("name"))
+                .agg(F.collect_set("callid").alias("callids")).collect()}
+
+    def arrive(rows):
+        spark.createDataFrame(rows, schemas.SEGMENTS).coalesce(1).write.mode("append").parquet(f"{base}/incoming")
+        stream = spark.readStream.schema(schemas.SEGMENTS).parquet(f"{base}/incoming")
+        start_stream_import(stream, queued, wh, RANGE, f"{base}/checkpoint", buckets=4).awaitTermination()
+        return files()
+
+    before = arrive([(n, c, "A", 0.0, 1.0, "oi") for n, c in enumerate(calls)])
+    after = arrive([(99, calls[0], "B", 2.0, 3.0, "linha tardia")])
+    assert len(before) > 1
+    replaced = before.keys() - after.keys()
+    assert len(replaced) == 1 and calls[0] in before[replaced.pop()]
+    assert sorted(c for found in after.values() for c in found) == sorted(calls)
+
+
 def test_late_days_rebuild_only_touched_days(spark):
     wh = Warehouse(spark, fresh_folder(spark, "late-test"))
     wh.ensure_tables()
