@@ -1,10 +1,11 @@
 """Removal of lines that many sites share.
 
 A menu, notice or licence line is boilerplate when it appears on many distinct
-sites, however often each site repeats it.  A HyperLogLog sketch per line hash
-counts the sites.  Sketches merge by aggregation, so the table of
-``line_sketches`` can be kept and extended by later crawls.  Lines whose
-estimate is too close to the threshold to decide are counted exactly.
+sites, however short it is and however often each site repeats it.  A
+HyperLogLog sketch per line hash counts the sites.  Sketches merge by
+aggregation, so the table of ``line_sketches`` can be kept and extended by later
+crawls.  Lines whose estimate is too close to the threshold to decide are
+counted exactly.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.text import strip_ws
 from callscope.llm.tables import free_name, saved
 
 LOG_REGISTERS = 12
@@ -24,11 +26,11 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def site_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id``, ``site`` and ``line`` hash of every line of at least ``min_chars`` characters."""
+def site_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``site`` and ``line`` hash of every line that is not blank."""
     lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"),
                         F.explode(F.split("text", "\n")).alias("text"))
-    return (lines.where(F.length(F.trim("text")) >= min_chars)
+    return (lines.where(strip_ws(F.col("text")) != "")
             .select("doc_id", "site", line_key(F.col("text")).alias("line")))
 
 
@@ -48,24 +50,23 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return clear.unionAll(exact)
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sources share.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site; NULL counts as
     one site).  ``removed_lines`` is added, replacing a column of that name.
-    Shorter lines are never removed.  NULL text stays NULL, and a document of
+    Blank lines are never removed.  NULL text stays NULL, and a document of
     shared lines only keeps an empty text.
     """
     docs = docs.drop("removed_lines")
-    lines = site_lines(docs, min_chars)
+    lines = site_lines(docs)
     shared = saved(shared_lines(lines, min_sites), "shared-lines")
     mark, key = free_name(docs, "_shared"), free_name(docs, "_key")
     marks = (lines.join(shared, "line", "left_semi").groupBy(F.col("doc_id").alias(key))
              .agg(F.collect_set("line").alias(mark)))
     found = docs.join(marks, docs["doc_id"].eqNullSafe(F.col(key)), "left")
     before = F.split("text", "\n")
-    after = F.filter(before, lambda line: ~(F.array_contains(mark, line_key(line))
-                                            & (F.length(F.trim(line)) >= min_chars)))
+    after = F.filter(before, lambda line: ~F.array_contains(mark, line_key(line)))
     hit = F.col(mark).isNotNull()
     text = F.when(hit, F.array_join(after, "\n")).otherwise(F.col("text"))
     removed = F.when(hit, F.size(before) - F.size(after)).otherwise(0)
