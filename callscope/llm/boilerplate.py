@@ -13,25 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.text import strip_ws
 from callscope.llm.tables import free_name, saved
 
 LOG_REGISTERS = 12
 # Three standard errors of a sketch with 2**12 registers (1.04 / sqrt(4096) each).
 MARGIN = 3 * 1.04 / 2 ** (LOG_REGISTERS / 2)
+# Trimming these is faster than a regular expression.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def line_key(line: Column) -> Column:
     """Hash of a line without the white space around it."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(WHITE_SPACE)))
 
 
 def site_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``site`` and ``line`` hash of every line that is not blank."""
     lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"),
-                        F.explode(F.split("text", "\n")).alias("text"))
-    return (lines.where(strip_ws(F.col("text")) != "")
-            .select("doc_id", "site", line_key(F.col("text")).alias("line")))
+                        F.explode(F.transform(F.split("text", "\n"), line_key)).alias("line"))
+    return lines.where(F.col("line") != F.xxhash64(F.lit("")))
 
 
 def line_sketches(lines: DataFrame) -> DataFrame:
