@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 4_000  # of each kind, at most; the features of these rows reach the driver
-ROUNDS = 400
+SAMPLE_ROWS = 20_000  # of each kind, at most; the features of these rows reach the driver
+ROUNDS = 1_500
 RATE = 0.05
 HIDDEN = 16
 SENTENCE_ENDS = b".!?"
