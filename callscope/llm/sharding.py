@@ -73,6 +73,12 @@ def assign_shards(rows: DataFrame, keys: Sequence[str], shards: Sequence[str],
                          F.col(here).alias("slot"), F.col(shard).alias("shard"))
 
 
-def gather_shards(placed: DataFrame, shards: int) -> DataFrame:
-    """Move each shard's rows into one partition, so that a write gives one file per shard."""
-    return placed.repartitionById(shards, F.col("shard"))
+def gather_shards(placed: DataFrame, shards: int, seed: int = 1) -> DataFrame:
+    """Move each shard's rows into one partition, so that a write gives one file per shard.
+
+    The rows of a shard are shuffled by seeded random numbers.  Each row draws its
+    own, so repeats of a document do not stay side by side.
+    """
+    order = free_name(placed, "_order")
+    return (placed.withColumn(order, F.rand(seed)).repartitionById(shards, F.col("shard"))
+            .sortWithinPartitions(order).drop(order))

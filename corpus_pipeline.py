@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and gather each shard in one partition."""
+    """Give every document its shard and gather each shard, shuffled, in one partition."""
     placed = sharding.assign_shards(docs, ["doc_id"], jobs.SHARDS)
     return sharding.gather_shards(placed, len(jobs.SHARDS))
 

@@ -84,6 +84,14 @@ def test_equal_keys_share_a_shard(spark):
     assert sharding.assign_shards(df.limit(0), ["doc_id"], ["x"]).count() == 0
 
 
+def test_repeats_of_a_document_are_parted_within_a_shard(spark):
+    rows = spark.range(0, 2000, 1, 4).select(F.floor(F.col("id") / 2).alias("doc_id"))
+    placed = sharding.assign_shards(rows, ["doc_id"], ["x", "y"])
+    first, again = ([(r["shard"], r["doc_id"]) for r in sharding.gather_shards(placed, 2).collect()] for _ in range(2))
+    assert first == again and Counter(d for _, d in first) == {n: 2 for n in range(1000)}
+    assert sum(a == b for a, b in zip(first, first[1:])) < 10
+
+
 def plain_verdict(url, rules, default="allow"):
     if url is None or "://" not in url:
         return "", "", None, default
