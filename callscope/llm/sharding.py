@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm.tables import free_name
 
+PART_BYTES = 128 * 2**20  # text that one task writes
 SLOTS = 65_537  # a prime; at least a hundred times the number of shards keeps them even
 
 
@@ -73,12 +74,19 @@ def assign_shards(rows: DataFrame, keys: Sequence[str], shards: Sequence[str],
                          F.col(here).alias("slot"), F.col(shard).alias("shard"))
 
 
-def gather_shards(placed: DataFrame, shards: int, seed: int = 1) -> DataFrame:
-    """Move each shard's rows into one partition, so that a write gives one file per shard.
+def parts_per_shard(docs: DataFrame, shards: int, part_bytes: int = PART_BYTES) -> int:
+    """Parts to cut each shard into, so that one holds about ``part_bytes`` of ``text``."""
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(1, -(-total // (shards * part_bytes)))
+
+
+def gather_shards(placed: DataFrame, shards: int, parts: int = 1, seed: int = 1) -> DataFrame:
+    """Move each shard's rows into ``parts`` partitions, so that a write gives as many files per shard.
 
     The rows of a shard are shuffled by seeded random numbers.  Each row draws its
     own, so repeats of a document do not stay side by side.
     """
     order = free_name(placed, "_order")
-    return (placed.withColumn(order, F.rand(seed)).repartitionById(shards, F.col("shard"))
+    part = F.col("shard") * parts + F.floor(F.col(order) * parts).cast("int")
+    return (placed.withColumn(order, F.rand(seed)).repartitionById(shards * parts, part)
             .sortWithinPartitions(order).drop(order))

@@ -36,9 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and gather each shard, shuffled, in one partition."""
+    """Give every document its shard and gather each shard, shuffled, in as many parts as its size asks for."""
     placed = sharding.assign_shards(docs, ["doc_id"], jobs.SHARDS)
-    return sharding.gather_shards(placed, len(jobs.SHARDS))
+    parts = sharding.parts_per_shard(docs, len(jobs.SHARDS))
+    return sharding.gather_shards(placed, len(jobs.SHARDS), parts)
 
 
 STAGES = [

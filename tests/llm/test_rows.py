@@ -92,6 +92,17 @@ def test_repeats_of_a_document_are_parted_within_a_shard(spark):
     assert sum(a == b for a, b in zip(first, first[1:])) < 10
 
 
+def test_large_shards_are_written_in_parts(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("ten bytes.").alias("text"))
+    assert sharding.parts_per_shard(docs, 2) == sharding.parts_per_shard(docs.limit(0), 2) == 1
+    parts = sharding.parts_per_shard(docs, 2, part_bytes=5000)
+    assert parts == 3
+    gathered = sharding.gather_shards(sharding.assign_shards(docs, ["doc_id"], ["x", "y"]), 2, parts)
+    rows = gathered.groupBy(F.spark_partition_id().alias("p"), "shard").count().collect()
+    assert sorted((r["p"], r["shard"]) for r in rows) == [(p, p // 3) for p in range(6)]
+    assert sum(r["count"] for r in rows) == 3000 and max(r["count"] for r in rows) < 700
+
+
 def plain_verdict(url, rules, default="allow"):
     if url is None or "://" not in url:
         return "", "", None, default
