@@ -8,7 +8,10 @@ however its sentences were moved.
 
 Runs grow from seeds, windows of five words that a document and a test share.
 Running Karp-Rabin hashes of the windows find them, and equal hashes are checked
-word by word.  Only pairs with a seed are tiled.
+word by word.  Only pairs with a seed are tiled.  A test of fewer than five
+words is found where all its words follow each other.
+
+Scripts without spaces between words are compared by character.
 """
 
 from __future__ import annotations
@@ -28,13 +31,20 @@ BASE = np.uint64(6364136223846793005)  # odd, so that powers do not vanish modul
 
 # Letters and digits stay; ASCII marks and white space part words.
 _PARTS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_MARKS = re.compile(r"[\u00a0\u2000-\u206f\u3000-\u303f\u00ab\u00bb]")  # typographic marks and spaces
+# Typographic and full-width marks and spaces.
+_MARKS = re.compile(r"[\u00a0\u2000-\u206f\u3000-\u3004\u3008-\u303f\u00ab\u00bb"
+                    r"\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                       r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def split_words(text: str) -> list[bytes]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; characters in scripts that put no spaces between words."""
     text = text.lower()
-    return (text if text.isascii() else _MARKS.sub(" ", text)).encode().translate(_PARTS).split()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _MARKS.sub(" ", text))
+    return text.encode().translate(_PARTS).split()
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -56,13 +66,16 @@ class Tests:
     owner: np.ndarray  # test of each word
     hashes: np.ndarray  # sorted hashes of the windows
     places: np.ndarray  # where each of them begins
+    short: dict[int, dict[tuple, list[int]]]  # tests of too few words for a window, by length and words
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Tests:
         numbers: dict[bytes, int] = {}
-        rows, owner = [], []
+        rows, owner, short = [], [], {}
         for k, text in enumerate(texts):
             row = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(text)]
+            if 0 < len(row) < SEED_WORDS:
+                short.setdefault(len(row), {}).setdefault(tuple(row), []).append(k)
             rows += row + [0]  # no document word has the number 0 here
             owner += [k] * (len(row) + 1)
         words, owner = np.array(rows, np.int64), np.array(owner, np.int64)
@@ -70,11 +83,21 @@ class Tests:
         inside = np.array([0 not in words[s:s + SEED_WORDS] for s in starts], bool)
         hashes = window_hashes(words, SEED_WORDS)[inside]
         order = np.argsort(hashes, kind="stable")
-        return cls(ids, numbers, words, owner, hashes[order], starts[inside][order])
+        return cls(ids, numbers, words, owner, hashes[order], starts[inside][order], short)
 
     def lengths(self) -> np.ndarray:
         return np.bincount(self.owner[self.words > 0], minlength=len(self.ids))
 
+    def short_tests(self, words: np.ndarray) -> list[int]:
+        """Tests of fewer than five words that the document holds whole."""
+        found = []
+        for size, tests in self.short.items():
+            if len(words) >= size:
+                windows = np.lib.stride_tricks.sliding_window_view(words, size)
+                seen = set(map(tuple, windows[(windows > 0).all(1)].tolist()))
+                found += [k for row in seen & tests.keys() for k in tests[row]]
+        return found
+
     def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the document and in the tests of all shared windows."""
         n = len(words) - SEED_WORDS + 1
@@ -123,7 +146,7 @@ def leaked_tests(text: str | None, tests: Tests, lengths: np.ndarray, least: flo
     number = tests.numbers.get
     words = np.array([number(w, 0) for w in split_words(text)], np.int64)
     doc, test = tests.seeds(words)
-    owner, found = tests.owner[test], []
+    owner, found = tests.owner[test], [(k, 1.0) for k in tests.short_tests(words)]
     for k in np.unique(owner):
         mine = owner == k
         # Windows cannot cover more than this, so most pairs need no tiling.
@@ -135,10 +158,7 @@ def leaked_tests(text: str | None, tests: Tests, lengths: np.ndarray, least: flo
 
 
 def test_blocks(benchmark: DataFrame, most_bytes: int = BLOCK_BYTES) -> list[Broadcast]:
-    """The tests as broadcast blocks of bounded size; ``benchmark`` has ``item_id`` and ``text``.
-
-    Tests of fewer than five words cannot be told from chance and are left out.
-    """
+    """The tests as broadcast blocks of bounded size; ``benchmark`` has ``item_id`` and ``text``."""
     rows = benchmark.where("text is not null").select("item_id", "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, sc = -(-total // most_bytes), benchmark.sparkSession.sparkContext
@@ -154,8 +174,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     """``docs`` with ``leaks``, an array of (``item_id``, ``coverage``) by falling coverage.
 
     ``docs`` has ``text``, of which the whole is searched.  A test counts when at
-    least the share ``least`` of its words is covered.  The array is empty for
-    clean, empty and NULL texts.  An input column ``leaks`` is replaced.
+    least the share ``least`` of its words is covered, and one of fewer than five
+    words when it stands there whole, which may be by chance.  A test without words
+    is never found.  The array is empty for clean, empty and NULL texts.  An input column ``leaks`` is replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "leaks"]
     return docs.select(*kept, leaks_of(F.col("text"), benchmark, least).alias("leaks"))
@@ -183,5 +204,5 @@ def leaks_of(text, benchmark: DataFrame, least: float = 0.8):
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a test."""
+    """``docs`` without the documents that hold a test, also one of a few words only."""
     return docs.where(F.size(leaks_of(F.col("text"), benchmark, least)) == 0)
