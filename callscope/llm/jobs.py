@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import (boilerplate, languages, leaks, mixing, near_copies, quality, secrets, sharding,
-                           urls, vectors)
+from callscope.llm import (boilerplate, languages, leaks, licences, manifest, mixing, near_copies, quality,
+                           resampling, secrets, sharding, urls, vectors)
 
 GOOD_FROM = 0.3  # score from which a document counts as good
 SHARDS = tuple(f"shard-{n:03}" for n in range(64))
@@ -99,3 +99,32 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the site rules."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return urls.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def find_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licences.find_licences(table(spark, folder, "documents"))
+
+
+def resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, checked against texts of which every other one lost its line ends.
+
+    A document is verified when its digest and its proof still lead to the root.
+    """
+    docs = table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 2 == 0
+    stripped = manifest.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    leaf = manifest.row_digest(*fields, F.col("text"))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(tampered, stripped).alias("found"))
+    proven = manifest.build_manifest(leaves)
+    folded = manifest.fold_proof(F.coalesce("found", "leaf"), F.col("proof"))
+    return (proven.select("doc_id", "leaf", "subroot", "root",
+                          F.sha2(manifest.proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
