@@ -32,7 +32,7 @@ SECTION_LABELS = (
     "Problema resolvido",
 )
 
-CONTENT_PATH = "$[0].choices[0].message.content"
+CONTENT_PATH = "$[1].choices[0].message.content"
 
 
 def marker(k: int) -> str:
@@ -41,18 +41,19 @@ def marker(k: int) -> str:
 
 
 def parse_body(response_json: Column) -> Column:
-    """A body parsed as the first item of a JSON array that ends with a 0 (a variant).
+    """A body parsed as the middle item of a JSON array, between two hashes of itself (a variant).
 
     The parser ignores what follows a JSON value.  Inside the array it cannot:
-    anything but one whole value breaks the array or moves the 0.
+    anything but one whole value breaks the array or moves the second hash.
     """
-    return F.try_parse_json(F.concat(F.lit("["), response_json, F.lit(",0]")))
+    mark = F.xxhash64(response_json).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), mark, F.lit(","), response_json, F.lit(","), mark, F.lit("]")))
 
 
 def is_valid(body: Column) -> Column:
     """Whether the text given to :func:`parse_body` was exactly one JSON value."""
-    end = F.schema_of_variant(F.try_variant_get(body, "$[1]", "variant"))
-    return F.coalesce(end == "BIGINT", F.lit(False)) & F.try_variant_get(body, "$[2]", "variant").isNull()
+    same = F.try_variant_get(body, "$[0]", "long") == F.try_variant_get(body, "$[2]", "long")
+    return F.coalesce(same, F.lit(False))
 
 
 def body_content(body: Column) -> Column:

@@ -45,3 +45,8 @@ def agent_extension(agente: Column, n: int = 3) -> Column:
 def strip_ws(c: Column) -> Column:
     """Strip Unicode whitespace (newlines and no-break spaces included) at both ends."""
     return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+
+
+def words_of(c: Column) -> Column:
+    """Words of a text in lower case, in order: runs of letters, combining marks and digits."""
+    return F.regexp_extract_all(F.lower(c), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))

@@ -21,9 +21,10 @@ from callscope.functions.keys import row_key
 from callscope.functions.offsets import whole_seconds as whole_seconds_of
 from callscope.functions.text import agent_extension as extension_of
 from callscope.functions.text import speaker_label, transcript_line
-from callscope.operators import answers, assemble, diagnostics, enrich, ingest, problems, report, summaries, talk
+from callscope.operators import (answers, assemble, diagnostics, enrich, ingest, overlaps, phrases, problem_types,
+                                 problems, report, review, summaries, talk)
 from callscope.operators.ordering import with_positions
-from callscope.plans import pipeline
+from callscope.plans import hold_times, pipeline, search_index
 from callscope.session import fresh_folder
 from callscope.sources.export import export_report as write_report
 from callscope.sources.export import read_csv_report
@@ -31,6 +32,7 @@ from callscope.sources.tables import Sources
 from callscope.sources.warehouse import CORE_TABLES, Warehouse
 
 RANGE = DateRange.of(*MARCH_2024)
+SEARCHES = ("não tra", "Ção, men gue", "ber lha bre xi")
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:
@@ -255,6 +257,18 @@ def talk_balance(spark: SparkSession, folder: str) -> DataFrame:
     return talk.talk_balance(_src(spark, folder).segments)
 
 
+def search_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all utterances in a fresh warehouse, then find the ten best calls for each search."""
+    wh = Warehouse(spark, fresh_folder(spark, "search"))
+    search_index.add_utterances(wh, _src(spark, folder).segments, load=1)
+    return search_index.search(wh, SEARCHES)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that agents or customers use in at least one call of a hundred."""
+    return phrases.frequent_phrases(_src(spark, folder).segments)
+
+
 # --- analysis -------------------------------------------------------------
 
 def one_row_per_call(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +453,29 @@ def suggest_solutions(spark: SparkSession, folder: str) -> DataFrame:
     return problems.suggest_solutions(_src(spark, folder).call_analyses)
 
 
+def predict_problem_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The problem type that each analysed call's description suggests, beside the stored one."""
+    return problem_types.predict_problem_type(_src(spark, folder).call_analyses)
+
+
+def overlapping_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of calls that one analyst seems to have held at once."""
+    src = _src(spark, folder)
+    return overlaps.overlapping_calls(src.queue_calls, src.analysts)
+
+
+def hold_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting times per queue of March 2024 and of its third week, from stored daily summaries."""
+    wh = _warehouse(spark, "hold-times")
+    hold_times.store_hold_times(wh, _src(spark, folder).queue_calls, RANGE)
+    return hold_times.hold_time_quantiles(wh, [RANGE, DateRange.of("2024-03-11", "2024-03-17")])
+
+
+def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty analysed calls of every team, drawn for the review of March 2024."""
+    return review.review_sample(_report_rows(_src(spark, folder)), "2024-03")
+
+
 # --- whole runs -----------------------------------------------------------
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,16 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.text import strip_ws
+from callscope.functions.text import strip_ws, words_of
 from callscope.operators.components import connected_components
 
 FIRST_WORDS = 2  # rare words that find the first suggestions of a call
 
 
-def words_of(text: Column) -> Column:
-    """Different words of a text in lower case: runs of letters, combining marks and digits."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
-    return F.array_distinct(found)
+def different_words(text: Column) -> Column:
+    return F.array_distinct(words_of(text))
 
 
 def _rarest_first(rows: DataFrame, key: str, most_rows: float | None = None) -> DataFrame:
@@ -59,7 +57,7 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
     """
     rows = call_analyses.groupBy("callid").agg(
         F.min_by(F.struct("descricao_problema", "descricao_solucao", "problema_resolvido"), "id").alias("r"))
-    rows = rows.select("callid", words_of(F.col("r.descricao_problema")).alias("words"),
+    rows = rows.select("callid", different_words(F.col("r.descricao_problema")).alias("words"),
                        F.col("r.descricao_solucao").alias("solution"),
                        F.coalesce(F.lower(strip_ws(F.col("r.problema_resolvido"))) == "sim", F.lit(False)).alias("ok"))
     words = _rarest_first(rows, "callid", rows.count() * common_share)
@@ -92,7 +90,7 @@ def recurring_problems(reports: DataFrame, least: float = 0.7, min_words: int =
     ``problem_id`` is the smallest report id of the problem.  Reports with the
     same words are compared once.
     """
-    rows = reports.select("report_id", F.array_sort(words_of(F.col("text"))).alias("same"))
+    rows = reports.select("report_id", F.array_sort(different_words(F.col("text"))).alias("same"))
     rows = rows.where(F.size("same") >= min_words)
     distinct = rows.groupBy("same").agg(F.min("report_id").alias("node"))
     sets = _rarest_first(distinct.withColumnRenamed("same", "words"), "node")

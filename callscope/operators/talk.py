@@ -1,9 +1,10 @@
 """Time-ordered measures of calls and callers.
 
 * :func:`talk_balance`: how long each side of a call spoke, both at once and nobody;
-* :func:`repeat_contacts`: whether a caller rang again soon after an analysed call.
+* :func:`repeat_contacts`: whether a caller rang again soon after an analysed call;
+* :func:`caller_journeys`: how often a caller tried before an agent answered.
 
-Both need the next row in time.  One call or caller may hold a large share of all
+All need a later row in time.  One call or caller may hold a large share of all
 rows, so rows are ordered within slices of time, in parallel, and only one row per
 slice is ordered for the whole call or caller.
 """
@@ -63,6 +64,22 @@ def talk_balance(segments: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
         total(F.col("agent") & F.col("customer")).alias("both_ms"), total(~F.col("any")).alias("silence_ms"))
 
 
+def _calls_of_callers(queue_calls: DataFrame, caller: Column | None) -> DataFrame:
+    """``callid, at, caller, answered, hour`` of every call with a known caller, by its earliest queue record."""
+    caller = F.col("caller_id") if caller is None else caller
+    known = queue_calls.where(F.col("caller_id") != "anonymous")
+    return (known.groupBy("callid").agg(F.min(F.struct("timestamp", "caller_id")).alias("r"),
+                                        F.max(F.coalesce(F.col("duration") > 0, F.lit(False))).alias("answered"))
+            .select("callid", "answered", F.col("r.timestamp").alias("at"), F.col("r.caller_id").alias("caller_id"))
+            .select("callid", "at", caller.alias("caller"), "answered", F.date_trunc("hour", "at").alias("hour")))
+
+
+def _resolved(call_analyses: DataFrame) -> DataFrame:
+    """``callid, resolved``: whether one of the stored analyses of a call says so."""
+    return call_analyses.groupBy("callid").agg(
+        F.max(F.coalesce(F.lower(strip_ws(F.col("problema_resolvido"))) == "sim", F.lit(False))).alias("resolved"))
+
+
 def repeat_contacts(queue_calls: DataFrame, call_analyses: DataFrame, caller: Column | None = None,
                     days: int = 7) -> DataFrame:
     """``callid, resolved, next_callid`` of every analysed call with a known caller.
@@ -72,19 +89,41 @@ def repeat_contacts(queue_calls: DataFrame, call_analyses: DataFrame, caller: Co
     tells whose calls belong together, by default the calling number; records
     without a number or with a hidden one are left out.
     """
-    caller = F.col("caller_id") if caller is None else caller
-    known = queue_calls.where(F.col("caller_id") != "anonymous")
-    calls = (known.groupBy("callid").agg(F.min(F.struct("timestamp", "caller_id")).alias("r"))
-             .select("callid", F.col("r.timestamp").alias("at"), F.col("r.caller_id").alias("caller_id"))
-             .select("callid", "at", caller.alias("caller"), F.date_trunc("hour", "at").alias("hour")))
+    calls = _calls_of_callers(queue_calls, caller)
     of_caller = Window.partitionBy("caller").orderBy("hour")
     hours = (calls.groupBy("caller", "hour").agg(F.min(F.struct("at", "callid")).alias("first"))
              .select("caller", "hour", F.lead("first").over(of_caller).alias("later")))
     in_hour = Window.partitionBy("caller", "hour").orderBy("at", "callid")
     follow = calls.join(hours, ["caller", "hour"]).select(
         "callid", "at", F.coalesce(F.lead(F.struct("at", "callid")).over(in_hour), "later").alias("next"))
-    stored = call_analyses.groupBy("callid").agg(
-        F.max(F.coalesce(F.lower(strip_ws(F.col("problema_resolvido"))) == "sim", F.lit(False))).alias("resolved"))
-    soon = F.timestamp_diff("SECOND", F.col("at"), F.col("next.at")) <= days * 86_400
-    return follow.join(stored, "callid").select(
+    soon = F.col("next.at") <= F.col("at") + F.make_dt_interval(F.lit(days))
+    return follow.join(_resolved(call_analyses), "callid").select(
         "callid", "resolved", F.when(soon, F.col("next.callid")).alias("next_callid"))
+
+
+def caller_journeys(queue_calls: DataFrame, call_analyses: DataFrame, caller: Column | None = None) -> DataFrame:
+    """``first_callid, tries, answered_callid, wait_s, resolved`` of every run of unanswered calls.
+
+    A run of one caller ends with the call that an agent answered; without one,
+    ``answered_callid`` and ``wait_s`` are NULL.  ``wait_s`` are the whole seconds
+    between the first call and that call.  ``resolved`` is NULL if it has no stored
+    analysis.  Calls and callers count as in :func:`repeat_contacts`.
+
+    Unanswered calls belong together when the same answered call comes next, so they
+    are counted without putting all calls of a caller in order.
+    """
+    calls = _calls_of_callers(queue_calls, caller)
+    reached = F.when(F.col("answered"), F.struct("at", "callid"))
+    later_hours = Window.partitionBy("caller").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = calls.groupBy("caller", "hour").agg(F.min(reached).alias("reached")).select(
+        "caller", "hour", F.first("reached", ignorenulls=True).over(later_hours).alias("later"))
+    rest_of_hour = (Window.partitionBy("caller", "hour").orderBy("at", "callid")
+                    .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    runs = (calls.withColumn("reached", F.first(reached, ignorenulls=True).over(rest_of_hour))
+            .join(hours, ["caller", "hour"]).where(~F.col("answered"))
+            .groupBy("caller", F.coalesce("reached", "later").alias("reached"))
+            .agg(F.min(F.struct("at", "callid")).alias("first"), F.count("*").alias("tries")))
+    found = runs.select(F.col("first.callid").alias("first_callid"), "tries", F.col("reached.callid").alias("callid"),
+                        F.timestamp_diff("SECOND", F.col("first.at"), F.col("reached.at")).alias("wait_s"))
+    return found.join(_resolved(call_analyses), "callid", "left").select(
+        "first_callid", "tries", F.col("callid").alias("answered_callid"), "wait_s", "resolved")

@@ -169,6 +169,31 @@ STAGED_STREAM = T.StructType([*STAGED_SEGMENTS.fields, _BUCKET, _BATCH])
 REJECTED_STREAM = T.StructType([*REJECTED_SEGMENTS.fields, _BATCH])
 CALLS_STREAM = T.StructType([*CALLS.fields, _BUCKET])
 
+# Waiting times of one queue on one day, as a quantile sketch.
+HOLD_TIMES = T.StructType([
+    T.StructField("queue", T.StringType()),
+    T.StructField("calls", T.LongType()),
+    T.StructField("sketch", T.BinaryType()),
+    T.StructField("date", T.DateType()),
+])
+
+# The search index: how often each call says a word, and a hash of every
+# utterance that was counted.  ``load`` numbers the additions; ``bucket`` parts the words.
+_LOAD = T.StructField("load", T.IntegerType())
+INDEX_WORDS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("uniqueid", T.StringType()),
+    T.StructField("times", T.LongType()),
+    _LOAD,
+    _BUCKET,
+])
+INDEX_UTTERANCES = T.StructType([
+    T.StructField("uniqueid", T.StringType()),
+    T.StructField("row_hash", T.LongType()),
+    T.StructField("words", T.LongType()),
+    _LOAD,
+])
+
 # Maximum length, in characters, of each staged text column.
 STRING_LIMITS = {
     "callid": 32,

@@ -19,14 +19,16 @@ from callscope import schemas
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """The columns of ``schema`` in its types.
 
-    Some extracts deliver offsets as text.  Text stays text, for the import to
+    Databases may spell column names in capitals.  Some extracts deliver offsets as text.  Text stays text, for the import to
     fill in defaults and reject what is not a number; other values that do not fit
     become NULL.
     """
+    found = {f.name.lower(): f.dataType for f in df.schema}
+
     def column(field: T.StructField):
-        text = isinstance(df.schema[field.name].dataType, T.StringType)
-        keep = text and field.name in ("start", "end")
-        return df[field.name] if keep else df[field.name].try_cast(field.dataType).alias(field.name)
+        keep = isinstance(found[field.name], T.StringType) and field.name in ("start", "end")
+        value = df[field.name] if keep else df[field.name].try_cast(field.dataType)
+        return value.alias(field.name)
 
     return df.select(*[column(f) for f in schema])
 

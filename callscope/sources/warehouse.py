@@ -39,6 +39,9 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "staged_stream": (schemas.STAGED_STREAM, ("date", "bucket", "batch_id")),
     "rejected_stream": (schemas.REJECTED_STREAM, ("date", "batch_id")),
     "calls_stream": (schemas.CALLS_STREAM, ("date", "bucket")),
+    "hold_times": (schemas.HOLD_TIMES, ("date",)),
+    "index_words": (schemas.INDEX_WORDS, ("load", "bucket")),
+    "index_utterances": (schemas.INDEX_UTTERANCES, ("load",)),
 }
 
 # Tables read as one part of the imported segments: (valid, schema).
@@ -52,8 +55,9 @@ IMPORT_VIEWS: dict[str, tuple[bool, T.StructType]] = {
 CORE_TABLES = ("staged_segments", "calls", "analyses", "analysts", "teams")
 
 
-# Tables in which a day without rows is stored as one row of NULLs, so that it can be replaced.
-MARKED_DAYS = (IMPORTED, "calls")
+# Tables in which a day without rows is stored as one row of NULLs, so that it can be replaced,
+# and the column that tells these rows from others.
+MARKED_DAYS = {IMPORTED: "callid", "calls": "callid", "hold_times": "queue"}
 
 
 class Warehouse:
@@ -109,7 +113,7 @@ class Warehouse:
         stored = self.stored(name)
         df = self.spark.read.schema(TABLES[stored][0]).parquet(self.path(stored))
         if stored in MARKED_DAYS:
-            df = df.where(F.col("callid").isNotNull())
+            df = df.where(F.col(MARKED_DAYS[stored]).isNotNull())
         if name in IMPORT_VIEWS:
             df = df.where(F.col("valid") == F.lit(IMPORT_VIEWS[name][0]))
         return df.select(*[f.name for f in self.schema(name)])

@@ -56,12 +56,14 @@ def test_next_call_within_a_week(spark):
     day = dt.datetime(2024, 3, 1, 9)
     rows = [("a", "11", day), ("b", "11", day + dt.timedelta(days=7)), ("b", "11", day + dt.timedelta(days=9)),
             ("c", "11", day + dt.timedelta(days=14, seconds=1)), ("d", "anonymous", day), ("e", None, day),
-            ("g", "22", day), ("f", "22", day)]
+            ("g", "22", day), ("f", "22", day),
+            ("h", "33", day), ("i", "33", day + dt.timedelta(days=7, milliseconds=500))]
     queue = spark.createDataFrame(rows, "callid string, caller_id string, timestamp timestamp_ntz")
-    stored = spark.createDataFrame([(c, "Sim " if c == "a" else None) for c in "aabbcdefg"],
+    stored = spark.createDataFrame([(c, "Sim " if c == "a" else None) for c in "aabbcdefgh"],
                                    "callid string, problema_resolvido string")
     got = {tuple(r) for r in talk.repeat_contacts(queue, stored).collect()}
-    assert got == {("a", True, "b"), ("b", False, None), ("c", False, None), ("f", False, "g"), ("g", False, None)}
+    assert got == {("a", True, "b"), ("b", False, None), ("c", False, None), ("f", False, "g"), ("g", False, None),
+                   ("h", False, None)}
 
 
 def test_parts_fit_and_give_the_text_back(spark):

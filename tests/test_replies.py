@@ -120,7 +120,7 @@ def test_latest_usable_reply_wins(spark):
 def test_a_body_is_one_json_value(spark):
     good = '{"choices": [{"message": {"content": "x"}}]}'  # made up for the test
     bodies = {"good": good, "repeated key": '{"id": 1, "id": 2, ' + good[1:], "trailing text": good + " xyz",
-              "two": good + good, "comma": good + "," + good, "bracket": good + "] x", "cut": good[:-3],
+              "two": good + good, "comma": good + "," + good, "bracket": good + "] x", "closed": good + ",0] xyz", "cut": good[:-3],
               "empty": "", "other": "7"}
     rows = spark.createDataFrame([(k, None, 1, 200, b, None) for k, b in bodies.items()], schemas.MODEL_REPLIES)
     got = {r["callid"]: r["outcome"] for r in answers.extract_reply(rows).collect()}

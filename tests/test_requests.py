@@ -1,10 +1,17 @@
 """Call selection, request bodies and the model runner under the retry policy."""
 
 import datetime as dt
+import email.message
+import http.client
+import io
 import json
+import urllib.error
 
+import pytest
+
+from callscope import schemas
 from callscope.operators import enrich
-from callscope.operators.enrich import ModelResponse, RetryPolicy
+from callscope.operators.enrich import HttpChatClient, ModelResponse, RetryPolicy
 
 
 def test_one_row_per_call_rule(spark):
@@ -91,3 +98,63 @@ def test_runner_retries_under_policy(spark):
     assert sorted(by_call["denied"]) == [(1, 401)]
     # 1 + 2 + 4 + 8 + 16 + 32 = 63 s, then 60 s more would pass the 100 s budget: cut to 37 s.
     assert [s for _, s in sorted(by_call["down"])] == [500] * 8
+
+
+class Answer(io.BytesIO):
+    """An HTTP answer that ends early when ``cut``."""
+
+    status = 200
+
+    def __init__(self, body, cut=False):
+        super().__init__(body)
+        self.cut = cut
+
+    def read(self, *size):
+        if self.cut:
+            raise http.client.IncompleteRead(b"{")
+        return super().read(*size)
+
+
+def http_error(code, reset=None, body=b"{}"):
+    headers = email.message.Message()
+    if reset:
+        headers["X-RateLimit-Reset"] = reset
+    return urllib.error.HTTPError("https://model.test", code, "made up", headers, body and io.BytesIO(body))
+
+
+@pytest.mark.parametrize("answer,expected", [
+    (Answer("{\"a\": \"ç\"}".encode()), ModelResponse(200, '{"a": "ç"}')),
+    (Answer(b"\xff"), ModelResponse(200, "\ufffd")),
+    (http_error(429, "1700000060.5"), ModelResponse(429, "{}", "HTTP 429: made up", 1700000060.5)),
+    (http_error(429, "soon"), ModelResponse(429, "{}", "HTTP 429: made up")),
+    (http_error(500), ModelResponse(500, "{}", "HTTP 500: made up")),
+    (Answer(b"", cut=True), ModelResponse(None, None, "transport error: IncompleteRead(1 bytes read)")),
+    (TimeoutError("timed out"), ModelResponse(None, None, "transport error: timed out")),
+])
+def test_http_client(monkeypatch, answer, expected):
+    sent = []
+
+    def urlopen(request, timeout):
+        sent.append((request, timeout))
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    monkeypatch.setenv("MODEL_KEY", "made-up-key")
+    assert HttpChatClient("https://model.test/chat", "MODEL_KEY").complete('{"é": 1}', 7.0) == expected
+    request, timeout = sent[0]
+    assert (request.full_url, request.data, timeout) == ("https://model.test/chat", '{"é": 1}'.encode(), 7.0)
+    assert request.get_header("Authorization") == "Bearer made-up-key"
+
+
+def test_retry_schedule_restarts_with_each_run(spark):
+    at = dt.datetime(2024, 4, 1, 12)
+    after = lambda seconds: at + dt.timedelta(seconds=seconds)
+    rows = [("a", at, 1, 429), ("a", after(61.5), 2, 500), ("a", after(64), 3, 200), ("a", after(64), 3, 200),
+            ("a", after(900), 1, 401), ("a", after(901), 2, 200), ("b", at, 1, None), ("b", after(299.5), 2, 503),
+            ("b", after(400), 3, None), ("b", after(401), 4, 200), ("c", at, 1, 200)]
+    replies = spark.createDataFrame([(*r, None, None) for r in rows], schemas.MODEL_REPLIES)
+    got = {(r["callid"], r["previous_status"], r["attempt"]): tuple(r)[3:] for r in enrich.retry_schedule(replies).collect()}
+    assert got == {("a", 429, 2): (61.0, 61.5, 0.0), ("a", 500, 3): (2.0, 2.5, 61.5), ("a", 401, 2): (None, 1.0, 0.0),
+                   ("b", None, 2): (1.0, 299.5, 0.0), ("b", 503, 3): (0.5, 100.5, 299.5), ("b", None, 4): (None, 1.0, 400.0)}
