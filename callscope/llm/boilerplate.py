@@ -1,7 +1,8 @@
 """Removal of lines that many sites share.
 
 A menu, notice or licence line is boilerplate when it appears on many distinct
-sites, however short it is and however often each site repeats it.  A
+sites, however often each site repeats it.  Short lines, such as ``And.`` or a lone
+``}``, also meet by chance, so they count only beside another shared line.  A
 HyperLogLog sketch per line hash counts the sites.  Sketches merge by
 aggregation, so the table of ``line_sketches`` can be kept and extended by later
 crawls.  Lines whose estimate is too close to the threshold to decide are
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm.tables import free_name, saved
 
+SHORT = 12  # characters; shorter lines need a shared neighbour
 LOG_REGISTERS = 12
 # Three standard errors of a sketch with 2**12 registers (1.04 / sqrt(4096) each).
 MARGIN = 3 * 1.04 / 2 ** (LOG_REGISTERS / 2)
@@ -55,8 +57,10 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site; NULL counts as
     one site).  ``removed_lines`` is added, replacing a column of that name.
-    Blank lines are never removed.  NULL text stays NULL, and a document of
-    shared lines only keeps an empty text.
+    A line of fewer than 12 characters goes only if the line before or after it is
+    shared too, blank lines aside.  Blank lines are never removed.  NULL text stays
+    NULL, and a document of shared lines only keeps an empty text.  Repeated rows are
+    treated alike and returned as often as they come; an empty table gives an empty result.
     """
     docs = docs.drop("removed_lines")
     lines = site_lines(docs)
@@ -66,7 +70,16 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
              .agg(F.collect_set("line").alias(mark)))
     found = docs.join(marks, docs["doc_id"].eqNullSafe(F.col(key)), "left")
     before = F.split("text", "\n")
-    after = F.filter(before, lambda line: ~F.array_contains(mark, line_key(line)))
+    # One letter per line: blank, own, short and shared, or long and shared.
+    def kind(line: Column) -> Column:
+        size = F.length(F.trim(line, F.lit(WHITE_SPACE)))
+        return (F.when(size == 0, "b").when(~F.array_contains(mark, line_key(line)), "o")
+                .when(size < SHORT, "s").otherwise("l"))
+
+    # A short line between own ones is an own line.
+    kinds = F.regexp_replace(F.array_join(F.transform(before, kind), ""), "(^|o)(b*)s(?=b*(o|$))", "$1$2o")
+    pairs = F.arrays_zip(before.alias("line"), F.regexp_extract_all(kinds, F.lit("(.)")).alias("kind"))
+    after = F.transform(F.filter(pairs, lambda pair: ~pair["kind"].isin("s", "l")), lambda pair: pair["line"])
     hit = F.col(mark).isNotNull()
     text = F.when(hit, F.array_join(after, "\n")).otherwise(F.col("text"))
     removed = F.when(hit, F.size(before) - F.size(after)).otherwise(0)

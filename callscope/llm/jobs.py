@@ -71,7 +71,7 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark tests that every document holds, with the share of the test covered."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = leaks.find_leaks(docs, table(spark, folder, "benchmark"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("leaked"), "leaks")
+    return found.select("doc_id", (F.size("leaks") > 0).alias("leaked"), "leaks", "short_leaks")
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:

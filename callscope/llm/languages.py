@@ -34,9 +34,9 @@ def trigram_counts(texts: list[bytes]) -> np.ndarray:
     return counts
 
 
-def plain(text: str) -> bytes:
+def plain(text: bytes) -> bytes:
     """Lower-case UTF-8 with a space at both ends, so that short words have trigrams."""
-    return f" {text.lower()} ".encode()
+    return f" {text.decode('utf-8', 'replace').lower()} ".encode()
 
 
 def learn_languages(examples: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -55,7 +55,7 @@ def learn_languages(examples: DataFrame) -> tuple[list[str], np.ndarray]:
                 bins = np.nonzero(total)[0]
                 yield pd.DataFrame({"lang": lang, "bin": bins, "n": total[bins].astype(np.int64)})
 
-    rows = examples.select("lang", "text").where("lang is not null and text is not null")
+    rows = examples.where("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("text"))
     found = (rows.mapInPandas(count, "lang string, bin int, n long")
              .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(found["lang"].unique())
@@ -106,7 +106,8 @@ def detect_languages(docs: DataFrame, languages: list[str], model: np.ndarray) -
 
     ``docs`` has ``text``, and only the text is used.  NULL text and text without
     a letter, or any text when no language was learnt, is ``und`` with score 0.
-    Equal shares go to the first language in alphabetical order.  Input columns
+    Equal shares go to the first language in alphabetical order.  Repeated rows get
+    equal results, and bytes that are not valid UTF-8 count as unknown characters.  Input columns
     with the new names are replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast((languages, model))
@@ -129,7 +130,7 @@ def detect_languages(docs: DataFrame, languages: list[str], model: np.ndarray) -
         return pd.DataFrame(rows, columns=["lang", "score", "shares"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score", "shares")]
-    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     found = docs.select(*kept, detect(letters).alias("_found"))
     return found.select(*found.columns[:-1], F.col("_found.lang").alias("lang_pred"),
                         F.col("_found.score").alias("score"), F.col("_found.shares").alias("shares"))

@@ -49,6 +49,7 @@ def find_exponent(shares: DataFrame, total: int, target: Target) -> float:
 
     Both measures fall as the exponent rises.  Each step measures several
     exponents in one aggregate over the sources, so their number has no bound.
+    A target that no exponent meets is an error.
     """
     p = F.col("share")
 
@@ -61,7 +62,10 @@ def find_exponent(shares: DataFrame, total: int, target: Target) -> float:
 
     goal = target.entropy if target.entropy is not None else target.max_repeats
     low, high = 0.0, 1.0
-    if shares.agg(measure(low)).first()[0] <= goal:
+    equal, natural = shares.agg(measure(low), measure(high)).first()
+    if natural > goal + 1e-9 or (target.entropy is not None and equal < goal - 1e-9):
+        raise ValueError(f"{target} cannot be met: the sources allow {natural:.4g} to {equal:.4g}, not {goal:.4g}")
+    if equal <= goal:
         return low
     for _ in range(STEPS):
         grid = [low + (high - low) * k / (POINTS + 1) for k in range(1, POINTS + 1)]

@@ -153,7 +153,15 @@ def group_near_copies(docs: DataFrame, words_per_shingle: int = 4, bits: int = 4
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 4, bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
-    Rows that repeat a ``doc_id`` are one document and stay together.
+    Of equal rows one stays.  Different rows that share a ``doc_id`` are one document and
+    stay together.
     """
     dropped = group_near_copies(docs, words_per_shingle, bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(saved(dropped.distinct(), "dropped-copies"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(saved(dropped.distinct(), "dropped-copies"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id")
+    repeated = saved(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Only rows that share an id are compared as a whole.
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    return kept.join(repeated, same, "left_anti").unionAll(kept.join(repeated, same, "left_semi").distinct())

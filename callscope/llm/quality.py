@@ -128,16 +128,17 @@ def fit_from_positives(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
 
 
 def sample_shapes(docs: DataFrame, ids: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Features of at most ``rows`` documents among ``ids``, chosen by a hash of the id."""
+    """Features of at most ``rows`` documents among ``ids``, chosen by a hash of the id; repeated rows count once."""
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(shapes(texts)))
 
     # Only ids are joined and sorted; at most ``rows`` of them are broadcast, so text stays in place.
-    chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-             .select(features(F.col("text").cast("binary")).alias("x")).toPandas()["x"])
+             .select("doc_id", features(F.col("text").cast("binary")).alias("x"))
+             .groupBy("doc_id").agg(F.min("x").alias("x")).toPandas()["x"])
     return np.stack(found.to_list()) if len(found) else np.zeros((0, FEATURES))
 
 

@@ -87,19 +87,22 @@ def rule_spans(rule: int, text: bytes) -> list[tuple[int, int]]:
     return found
 
 
-def find_spans(text: str | None) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of all secrets by start, then kind as listed, in code points."""
+def find_spans(text: str | bytes | None) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of all secrets by start, then kind as listed, in code points.
+
+    Bytes that are not valid UTF-8 count as the replacement characters they are shown as.
+    """
     if not text:
         return []
-    data = text.encode()
+    data = text.encode() if isinstance(text, str) else text
     combined, rule_of, _, _ = machines()
     matched = {rule_of[p] for p in matched_rules(combined, data)}
     found = sorted((start, rule, end) for rule in matched for start, end in rule_spans(rule, data))
-    if len(data) == len(text):
+    if data.isascii():
         return [(RULES[rule].kind, start, end) for start, rule, end in found]
     place, seen, out = 0, 0, []
     for start, rule, end in found:  # starts rise, so the text before them is decoded once
-        place += len(data[seen:start].decode())
+        place += len(data[seen:start].decode("utf-8", "replace"))
         seen = start
         out.append((RULES[rule].kind, place, place + end - start))  # secrets are ASCII
     return out
@@ -110,7 +113,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, of which the whole is searched.  Spans
     read ``kind:start:end``, joined by commas.  NULL counts as empty text, which
-    has no spans.
+    has no spans.  Repeated rows are returned as often as they come.
     """
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
@@ -124,4 +127,4 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                          hashlib.sha256(base.encode()).hexdigest(), ",".join(written)))
         return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", scan(F.col("text").cast("binary")).alias("found")).select("doc_id", "found.*")

@@ -2,10 +2,11 @@
 
 A listed entry is a canonical URL prefix, a host and a path.  It fits its
 host and all subdomains, for every path that starts with its own.  Each URL
-therefore asks for a handful of keys: every suffix of its host with the start
-of its path, cut to each path length that the list holds.  Nearly all keys of
-a large crawl are unlisted.  The Bloom filter stops them inside the task, and
-only possible hits reach the join with the list, which removes false positives.
+first asks for the suffixes of its host.  Those that are listed tell which path
+lengths to try, and the host with the start of the path cut to each of them is the
+second key.  Nearly all keys of a large crawl are unlisted.  The Bloom filter stops
+them inside the task, and only possible hits reach the joins with the list, which
+remove false positives.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.tables import saved
+
 BITS_PER_KEY, PROBES = 16, 8
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MAX_BLOCKS = 2**22  # 32 MB: a longer list gives more false positives, never wrong results
 
 
 def url_host(url: Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case."""
     rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(rest, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(rest, CAPITALS, CAPITALS.lower())
 
 
 def url_path(url: Column) -> Column:
@@ -63,14 +67,34 @@ def entry_key(host: Column, path: Column) -> Column:
     return F.xxhash64(host, path)
 
 
-def wanted_keys(sites: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every (``suffix``, ``prefix``) that an entry fitting the site could have."""
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    prefixes = F.array_distinct(F.array(*[F.substring("start", 1, n) for n in lengths]))
-    return (sites.withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode(prefixes))
-            .withColumn("key", entry_key(F.col("suffix"), F.col("prefix"))))
+def host_suffixes(host: Column) -> Column:
+    """A host and all domains above it."""
+    labels = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.size(labels)),
+                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
+def possible_entries(sites: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every (``suffix``, ``prefix``) of the ``sites`` that the list may hold, by the filter.
+
+    ``sites`` has ``host`` and ``start``, the beginning of the path.  Only path lengths
+    that are listed for a suffix are tried with it.
+    """
+    hosts = listed.groupBy(F.col("host").alias("suffix")).agg(F.collect_set(F.length("path")).alias("lengths"))
+    whole = entry_key(F.col("suffix"), F.lit(None).cast("string"))
+    keys = listed.select(entry_key(F.col("host"), F.col("path")).alias("key")).unionAll(hosts.select(whole)).distinct()
+    bloom = sites.sparkSession.sparkContext.broadcast(build_filter(keys))
+
+    @F.pandas_udf("boolean")
+    def possible(keys: pd.Series) -> pd.Series:
+        table, keys = bloom.value, keys.to_numpy(np.int64)
+        masks = bloom_masks(keys)
+        return pd.Series(table[keys % len(table)] & masks == masks)
+
+    known = sites.withColumn("suffix", F.explode(host_suffixes(F.col("host")))).where(possible(whole)).join(hosts, "suffix")
+    tried = known.withColumn("length", F.explode("lengths")).where(F.length("start") >= F.col("length"))
+    return (tried.select("host", "start", "suffix", F.expr("left(start, length)").alias("prefix"))
+            .where(possible(entry_key(F.col("suffix"), F.col("prefix")))))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
@@ -80,27 +104,22 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> D
     ``verdict``.  The longest fitting entry decides; of equal lengths the one
     with the longer host.  Without one, ``rule`` is NULL and the verdict is
     ``default``.  A NULL url or one without ``://`` has an empty host and path.
-    With an empty list every page gets the default.
+    Hosts match in any case.  If equal entries differ in their verdict, ``block``
+    wins.  With an empty list every page gets the default; repeated pages are returned
+    as often as they come.
     """
-    spark = pages.sparkSession
-    listed = listed.select("host", "path", "verdict").dropDuplicates(["host", "path"])
-    listed = listed.withColumn("key", entry_key(F.col("host"), F.col("path")))
-    lengths = sorted(r[0] for r in listed.select(F.length("path")).distinct().collect())
+    sure = F.max(F.struct(F.col("verdict") == "block", "verdict")).alias("v")
+    listed = listed.groupBy(F.translate("host", CAPITALS, CAPITALS.lower()).alias("host"), "path").agg(sure).select(
+        "host", "path", "v.verdict")
+    listed = saved(listed, "listed-urls")
+    longest = listed.agg(F.max(F.length("path"))).first()[0]
     pages = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    if not lengths:
+    if longest is None:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    bloom = spark.sparkContext.broadcast(build_filter(listed))
-
-    @F.pandas_udf("boolean")
-    def possible(keys: pd.Series) -> pd.Series:
-        table, keys = bloom.value, keys.to_numpy(np.int64)
-        masks = bloom_masks(keys)
-        return pd.Series(table[keys % len(table)] & masks == masks)
 
     # Pages of one site and path start share their verdict, so each is judged once.
-    start = F.substring("path", 1, lengths[-1])
-    sites = pages.select("host", start.alias("start")).distinct()
-    hits = wanted_keys(sites, lengths).where(possible("key"))
+    start = F.substring("path", 1, longest)
+    hits = possible_entries(pages.select("host", start.alias("start")).distinct(), listed)
     entry = listed.select(F.col("host").alias("suffix"), F.col("path").alias("prefix"), "verdict")
     fits = hits.join(entry, ["suffix", "prefix"]).groupBy("host", "start").agg(
         F.max(F.struct(F.length(F.concat("suffix", "prefix")).alias("n"), F.length("suffix").alias("m"),

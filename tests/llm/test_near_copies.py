@@ -61,6 +61,14 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(low.values()))
 
 
+def test_equal_rows_are_dropped_too(spark):
+    text = "some words that nobody else has written down here"
+    rows = [(5, text)] * 3 + [(None, text + " twice")] * 2 + [(6, text), (7, "quite another text about other things"), (5, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (5, text), (5, None), (None, text + " twice"), (7, "quite another text about other things")]))
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert group_near_copies(empty).count() == 0

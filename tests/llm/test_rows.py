@@ -47,6 +47,13 @@ def test_entropy_and_budget_are_met(spark):
         assert -sum(n / total * math.log(n / total) for n in words.values()) == pytest.approx(entropy, abs=0.02)
 
 
+def test_targets_that_cannot_be_met(spark):
+    docs = sources(spark)
+    for target in (mixing.Target(max_repeats=2.0, budget=10**6), mixing.Target(entropy=0.01), mixing.Target(entropy=5.0)):
+        with pytest.raises(ValueError, match="cannot be met"):
+            mixing.mix_sources(docs, target)
+
+
 def test_mixing_is_repeatable_and_takes_empty_tables(spark):
     docs = sources(spark)
     a, b = ([tuple(r) for r in mixing.mix_sources(d).orderBy("doc_id", "draw_pass").collect()]
@@ -126,6 +133,24 @@ def test_urls_equal_trying_every_rule(spark, data_dir):
     assert [r[0] for r in nothing] == ["block"]
 
 
+def test_listed_hosts_in_capitals_and_entries_listed_twice(spark):
+    pages = spark.createDataFrame([(1, "http://a.Example.com/x/1"), (1, "http://a.Example.com/x/1"), (2, "http://b.org/")],
+                                  "page_id long, url string")
+    rules = [("EXAMPLE.com", "/x", "allow"), ("example.com", "/x", "block"), ("Example.com", "/x", "allow"), ("b.org", "", "block")]
+    got = urls.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert sorted((r["page_id"], r["rule"], r["verdict"]) for r in got) == [(1, "example.com/x", "block")] * 2 + [(2, "b.org", "block")]
+    assert urls.judge_urls(pages.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
+
+
+def test_only_listed_lengths_of_a_host_are_tried(spark):
+    """A list of 300 path lengths on one host costs pages of other hosts nothing."""
+    rules = [("long.org", "/" + "x" * n) for n in range(300)] + [("a.com", "/yes")]
+    listed = spark.createDataFrame([(*r, "block") for r in rules], "host string, path string, verdict string")
+    sites = spark.createDataFrame([(f"s{n}.a.com", "/" + "x" * 299) for n in range(50)], "host string, start string")
+    assert urls.possible_entries(sites, listed).count() <= 50
+    assert urls.possible_entries(sites.limit(1).withColumn("host", F.lit("long.org")), listed).count() == 300
+
+
 def test_the_filter_passes_all_listed_keys_and_few_others(spark):
     listed = spark.range(20_000).select(F.xxhash64("id").alias("key"))
     table = urls.build_filter(listed)
