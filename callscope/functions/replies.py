@@ -66,6 +66,20 @@ def body_content(body: Column) -> Column:
                   F.try_variant_get(body, CONTENT_PATH, "string"))
 
 
+def body_text(body: Column, path: str) -> Column:
+    """The member at ``path`` of a parsed body, such as ``.model``, when it is a string."""
+    found = F.schema_of_variant(F.try_variant_get(body, f"$[1]{path}", "variant")) == "STRING"
+    return F.when(is_valid(body) & found, F.try_variant_get(body, f"$[1]{path}", "string"))
+
+
+def body_count(body: Column, path: str) -> Column:
+    """The member at ``path`` of a parsed body when it is a whole number from 0 up, else 0."""
+    kind = F.schema_of_variant(F.try_variant_get(body, f"$[1]{path}", "variant"))
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(body, f"$[1]{path}", "double"))
+    whole = is_valid(body) & (number >= 0) & (number == F.floor(number))
+    return F.coalesce(F.when(whole, number.try_cast("long")), F.lit(0).cast("long"))
+
+
 def reply_content(response_json: Column) -> Column:
     """``choices[0].message.content`` when the body is valid JSON and it is a string.
 

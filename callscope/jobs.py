@@ -21,14 +21,14 @@ from callscope.functions.keys import row_key
 from callscope.functions.offsets import whole_seconds as whole_seconds_of
 from callscope.functions.text import agent_extension as extension_of
 from callscope.functions.text import speaker_label, transcript_line
-from callscope.operators import (answers, assemble, diagnostics, enrich, ingest, overlaps, phrases, problem_types,
-                                 problems, report, review, summaries, talk)
+from callscope.operators import (addresses, answers, assemble, diagnostics, enrich, ingest, overlaps, phrases,
+                                 problem_types, problems, report, review, summaries, talk)
 from callscope.operators.ordering import with_positions
 from callscope.plans import hold_times, pipeline, search_index
 from callscope.session import fresh_folder
 from callscope.sources.export import export_report as write_report
 from callscope.sources.export import read_csv_report
-from callscope.sources.tables import Sources
+from callscope.sources.tables import Sources, read_table
 from callscope.sources.warehouse import CORE_TABLES, Warehouse
 
 RANGE = DateRange.of(*MARCH_2024)
@@ -338,6 +338,11 @@ def reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return answers.reply_outcomes(_src(spark, folder).model_replies)
 
 
+def model_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per day and model, and how many of them brought no answers."""
+    return answers.model_usage(_src(spark, folder).model_replies)
+
+
 def retry_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.retry_schedule(_src(spark, folder).model_replies)
 
@@ -476,6 +481,11 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     return review.review_sample(_report_rows(_src(spark, folder)), "2024-03")
 
 
+def listed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the list of blocked addresses covers, and through which entry."""
+    return addresses.listed_pages(read_table(spark, folder, "pages"), read_table(spark, folder, "blocked_urls"))
+
+
 # --- whole runs -----------------------------------------------------------
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,11 @@ map side, so no call's attempts are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.replies import body_content, missing_sections, parse_body, reply_outcome, with_answers
+from callscope.functions.replies import (body_content, body_count, body_text, missing_sections, parse_body,
+                                         reply_outcome, with_answers)
 from callscope.schemas import ANSWER_COLUMNS
 
 
@@ -112,6 +113,28 @@ def reply_outcomes(model_replies: DataFrame) -> DataFrame:
                          F.col("last.status_code").alias("last_status"))
 
 
+def model_usage(model_replies: DataFrame) -> DataFrame:
+    """Per day and model: requests, those without an answer, and the tokens they used.
+
+    ``wasted_tokens`` are those of replies that no answers are taken from: unusable
+    ones, those that do not parse and all but the latest usable one of a call.
+    Identical rows count once.  A body that names no model counts under NULL.
+    """
+    body = F.inline(F.array(F.struct(parse_body(F.col("response_json")).alias("_body"))))
+    rows = model_replies.dropDuplicates().select("*", body).withColumn("content", body_content(F.col("_body")))
+    usable = F.when(F.col("content").isNotNull(), F.struct("requested_at", "attempt", "content"))
+    rows = rows.select(
+        "callid", "content", F.to_date("requested_at").alias("date"), body_text(F.col("_body"), ".model").alias("model"),
+        body_count(F.col("_body"), ".usage.prompt_tokens").alias("prompt"),
+        body_count(F.col("_body"), ".usage.completion_tokens").alias("completion"), usable.alias("usable"))
+    rows = with_answers(rows.withColumn("latest", F.max("usable").over(Window.partitionBy("callid"))))
+    taken = F.coalesce(F.col("parsed") & (F.col("usable") == F.col("latest")), F.lit(False))
+    return rows.groupBy("date", "model").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("content").isNull()).alias("unanswered"),
+        F.sum("prompt").alias("prompt_tokens"), F.sum("completion").alias("completion_tokens"),
+        F.sum(F.when(taken, 0).otherwise(F.col("prompt") + F.col("completion"))).alias("wasted_tokens"))
+
+
 def merge_analyses(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     """Parsed analyses of calls not stored yet (exact call id match)."""
     return parsed.join(stored.select("callid").distinct(), "callid", "left_anti")

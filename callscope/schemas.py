@@ -78,6 +78,11 @@ SOURCES = {
     "teams": TEAMS,
 }
 
+# Web pages and the addresses that must not be used, a host with or without a path.
+PAGES = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType())])
+BLOCKED_URLS = T.StructType([T.StructField("id", T.LongType()), T.StructField("url", T.StringType())])
+WEB_SOURCES = {"pages": PAGES, "blocked_urls": BLOCKED_URLS}
+
 # The nine attributes that identify one assembled call row.
 CALL_KEYS = (
     "callid", "caller_id", "transfer", "status", "date",

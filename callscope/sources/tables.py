@@ -15,7 +15,8 @@ from callscope import schemas
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the schema declared for ``name``."""
-    return spark.read.schema(schemas.SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    schema = (schemas.SOURCES | schemas.WEB_SOURCES)[name]
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

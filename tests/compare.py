@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("segments", "queue_calls", "model_replies", "call_analyses", "analysts", "teams")
+TABLES = ("segments", "queue_calls", "model_replies", "call_analyses", "analysts", "teams", "pages",
+          "blocked_urls")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

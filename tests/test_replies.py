@@ -125,3 +125,25 @@ def test_a_body_is_one_json_value(spark):
     rows = spark.createDataFrame([(k, None, 1, 200, b, None) for k, b in bodies.items()], schemas.MODEL_REPLIES)
     got = {r["callid"]: r["outcome"] for r in answers.extract_reply(rows).collect()}
     assert got == {k: {"good": "ok", "repeated key": "ok", "other": "empty"}.get(k, "invalid") for k in bodies}
+
+
+def test_tokens_per_day_and_model(spark):
+    """Made-up replies: only the latest usable reply of a call that parses brings answers."""
+    good, bad = "1-a 2-b 3-c 4-d 5-e 6-f", "no markers"
+
+    def body(content, prompt=10, completion=1, model="m"):
+        return json.dumps({"model": model, "choices": [{"message": {"content": content}}],
+                           "usage": {"prompt_tokens": prompt, "completion_tokens": completion}})
+
+    rows = [("a", "2024-04-01", 1, 200, body(good)), ("a", "2024-04-01", 2, 200, body(good, 20)),
+            ("a", "2024-04-01", 2, 200, body(good, 20)), ("b", "2024-04-01", 1, 200, body(good, 30)),
+            ("b", "2024-04-02", 1, 200, body(bad, 40)), ("c", "2024-04-02", 1, 200, body(None, 50)),
+            ("d", "2024-04-02", 1, 200, body(good, "60", -1)), ("e", "2024-04-02", 1, 200, body(good, 70.5, 2.0)),
+            ("f", "2024-04-02", 1, 500, None), ("g", "2024-04-02", 1, 200, body(good, 80)[:-2]),
+            ("h", "2024-04-02", 1, 200, body(good, 90, 9, model=7)), ("i", "2024-04-02", 1, 200, "[1]")]
+    df = spark.createDataFrame([(*r, None) for r in rows], "callid string, requested_at string, attempt int, "
+                               "status_code int, response_json string, error string")
+    got = answers.model_usage(df.withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz")))
+    assert {(r["date"].day, r["model"]): tuple(r)[2:] for r in got.collect()} == {
+        (1, "m"): (3, 0, 60, 3, 42), (2, "m"): (4, 1, 90, 4, 92), (2, None): (4, 3, 90, 9, 0)}
+    assert answers.model_usage(df.limit(0).withColumn("requested_at", F.lit(None).cast("timestamp_ntz"))).count() == 0
