@@ -16,13 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import AGENT_CODES, CUSTOMER_CODES, words_of
-from callscope.session import fresh_folder
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = fresh_folder(df.sparkSession, "phrases")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from callscope.session import stored
 
 
 def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float = 0.01) -> DataFrame:
@@ -42,7 +36,7 @@ def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float =
 
     def frequent(places: DataFrame) -> DataFrame:
         counts = places.groupBy("side", "phrase").agg(F.count_distinct("uniqueid").alias("n_calls"))
-        return _stored(counts.where(F.col("n_calls") >= enough))
+        return stored(counts.where(F.col("n_calls") >= enough), "phrases")
 
     words = frequent(spoken.select("side", "uniqueid", F.explode("words").alias("phrase")))
     # An utterance is known by its call and a hash of its words, so repeated rows fall together.
@@ -62,7 +56,7 @@ def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float =
         found.append(known)
         if known.isEmpty():
             break
-        kept = _stored(places.join(known.select("side", "phrase"), ["side", "phrase"], "left_semi").distinct())
+        kept = stored(places.join(known.select("side", "phrase"), ["side", "phrase"], "left_semi").distinct(), "phrase-places")
         # The next phrase begins one word later and adds its last word.
         follows = F.lead(F.struct("place", "last")).over(next_place)
         places = (kept.withColumn("next", follows).where(F.col("next.place") == F.col("place") + 1)

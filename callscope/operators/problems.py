@@ -12,13 +12,16 @@ their first few rare words, so the frequent words need no join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import strip_ws, words_of
 from callscope.operators.components import connected_components
+from callscope.session import stored
 
-FIRST_WORDS = 2  # rare words that find the first suggestions of a call
+FIRST_WORDS = 2  # rare words looked up in the first round
 
 
 def different_words(text: Column) -> Column:
@@ -52,8 +55,11 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
 
     A call counts through its stored row with the smallest id.  Words in more
     than ``common_share`` of these rows are ignored.  Equal likeness goes to the
-    smaller ``solved_callid``.  A first pass over each call's rarest words sets a
-    likeness to beat; the second looks up only the words needed to beat it.
+    smaller ``solved_callid``.
+
+    Each round looks up twice as many of a call's words, the rarest first.  A call is
+    done once its last suggestion is more alike than any call could be that has only
+    the remaining words in common with it.
     """
     rows = call_analyses.groupBy("callid").agg(
         F.min_by(F.struct("descricao_problema", "descricao_solucao", "problema_resolvido"), "id").alias("r"))
@@ -61,24 +67,28 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
                        F.col("r.descricao_solucao").alias("solution"),
                        F.coalesce(F.lower(strip_ws(F.col("r.problema_resolvido"))) == "sim", F.lit(False)).alias("ok"))
     words = _rarest_first(rows, "callid", rows.count() * common_share)
-    rows = rows.drop("words").join(words, "callid")
+    rows = stored(rows.drop("words").join(words, "callid"), "solutions")
     solved = rows.where(F.col("ok") & (strip_ws(F.col("solution")) != "")).select(
         F.col("callid").alias("solved_callid"), F.col("words").alias("solved_words"), "solution")
     by_word = solved.drop("solution").withColumn("word", F.explode("solved_words"))
     best = Window.partitionBy("callid").orderBy(F.desc("likeness"), "solved_callid")
 
-    def nearest(calls: DataFrame, first_words: Column) -> DataFrame:
-        pairs = (calls.select("callid", "words", F.explode(F.slice("words", F.lit(1), first_words)).alias("word"))
+    open_calls, first_words, done = rows.where(~F.col("ok")).select("callid", "words"), FIRST_WORDS, []
+    while not open_calls.isEmpty():
+        pairs = (open_calls.select("callid", "words", F.explode(F.slice("words", 1, first_words)).alias("word"))
                  .join(by_word, "word").dropDuplicates(["callid", "solved_callid"]))
-        return (pairs.select("callid", "solved_callid", _likeness("words", "solved_words").alias("likeness"))
-                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
-
-    open_calls = rows.where(~F.col("ok")).select("callid", "words")
-    to_beat = nearest(open_calls, F.lit(FIRST_WORDS)).where(F.col("rank") == most).select(
-        "callid", F.col("likeness").alias("to_beat"))
-    open_calls = open_calls.join(to_beat, "callid", "left")
-    found = nearest(open_calls, _needed_words(F.coalesce("to_beat", F.lit(0.0))))
-    return found.join(solved.select("solved_callid", "solution"), "solved_callid").select(
+        found = stored(pairs.select("callid", "solved_callid", _likeness("words", "solved_words").alias("likeness"))
+                       .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most), "suggestions")
+        last = found.where(F.col("rank") == most).select("callid", F.col("likeness").alias("to_beat"))
+        left = F.size("words") - first_words
+        beaten = F.coalesce(F.col("to_beat") > left / F.size("words") + 1e-9, F.lit(False))
+        more = stored(open_calls.join(last, "callid", "left").where((left > 0) & ~beaten).select("callid", "words"), "open-calls")
+        done.append(found.join(more, "callid", "left_anti"))
+        open_calls, first_words = more, 2 * first_words
+    if not done:
+        return solved.select(F.lit(None).cast("string").alias("callid"), F.lit(1).alias("rank"), "solved_callid",
+                             F.lit(0.0).alias("likeness"), "solution").limit(0)
+    return reduce(DataFrame.unionAll, done).join(solved.select("solved_callid", "solution"), "solved_callid").select(
         "callid", "rank", "solved_callid", "likeness", "solution")
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import itertools
+import random
+from collections import Counter
 
 import pytest
 
@@ -24,6 +26,26 @@ def test_suggestions_prefer_the_most_similar_solved_call(spark):
     assert problems.suggest_solutions(stored.limit(0)).count() == 0
 
 
+def test_suggestions_equal_all_pairs(spark):
+    rng = random.Random(12)
+    common, rare = [f"c{n}" for n in range(6)], [f"r{n}" for n in range(80)]
+    texts = {f"{n:03}": set(rng.sample(common, rng.randrange(5)) + rng.sample(rare, rng.randrange(6))) for n in range(240)}
+    rows = [(n, call, " ".join(words), "do this", "sim" if n % 3 else "não") for n, (call, words) in enumerate(texts.items())]
+    stored = spark.createDataFrame(rows, "id long, callid string, descricao_problema string, "
+                                         "descricao_solucao string, problema_resolvido string")
+    for share in (1.0, 0.2):
+        held = Counter(w for words in texts.values() for w in words)
+        words = {call: {w for w in text if held[w] <= share * len(texts)} for call, text in texts.items()}
+        want = set()
+        for n, call in enumerate(texts):
+            if n % 3 == 0:
+                near = sorted((-len(words[call] & words[o]) / len(words[call] | words[o]), o) for k, o in enumerate(texts)
+                              if k % 3 and words[call] & words[o])
+                want |= {(call, rank, other, -minus) for rank, (minus, other) in enumerate(near[:3], 1)}
+        got = problems.suggest_solutions(stored, common_share=share).drop("solution").collect()
+        assert len(got) == len(want) > 150 and set(map(tuple, got)) == want
+
+
 def test_problems_group_like_all_pairs(spark):
     words = ["w%d" % k for k in range(12)]
     texts = {f"r{i:03}": set(words[a:b]) for i, (a, b) in enumerate(itertools.combinations(range(13), 2))}
