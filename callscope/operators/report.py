@@ -6,7 +6,7 @@ columns).  The analyst is found by text: the analyst id written as decimal
 text must equal the last three characters of the agent dial string, so
 ``SIP/1101`` matches 101 and ``042`` matches nothing.  The team comes from
 the analyst's team id, held as text.  Analysts and teams are dimension
-tables; they are broadcast after a size check.
+tables; Spark broadcasts them when their size allows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,6 @@ import hashlib
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from callscope import schemas
 from callscope.functions.dates import DateRange
