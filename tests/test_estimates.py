@@ -6,7 +6,6 @@ import hashlib
 import math
 import random
 
-
 from callscope import schemas
 from callscope.functions.dates import DateRange
 from callscope.operators.problem_types import predict_problem_type
