@@ -64,7 +64,7 @@ def calls_from_sources(sources: Sources, rng: DateRange) -> DataFrame:
     return assemble.assemble(ingest.staged_rows(validated).where(rng.date_filter("date")))
 
 
-def _new_ids(stored: DataFrame, added: DataFrame) -> DataFrame:
+def with_new_ids(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Unique ids above every stored id: the stored maximum plus a distributed unique id."""
     top = stored.agg(F.max("id")).collect()[0][0] or 0
     return added.withColumn("id", F.lit(top) + F.monotonically_increasing_id() + 1)
@@ -82,15 +82,20 @@ def store_analyses(wh: Warehouse, model_replies: DataFrame) -> None:
         good, bad = answers.split_parsed(parsed)
         stored = wh.table("analyses")
         added = answers.merge_analyses(stored, good)
-        wh.append("analyses", _new_ids(stored, added))
-        wh.append_new("unparsed_replies", bad, "callid")
+        wh.append("analyses", with_new_ids(stored, added))
+        quarantine(wh, parsed, bad)
     finally:
         parsed.unpersist()
 
 
-def unparsed_replies(wh: Warehouse) -> DataFrame:
-    """Quarantined replies of calls that no later reply has settled."""
-    return wh.table("unparsed_replies").join(wh.table("analyses").select("callid"), "callid", "left_anti")
+def quarantine(wh: Warehouse, parsed: DataFrame, bad: DataFrame) -> None:
+    """Keep the replies ``bad``; drop those that a later reply of the same call, in ``parsed``, has replaced."""
+    if wh.exists("unparsed_replies"):
+        latest = parsed.select("callid", F.when(~F.col("parsed"), F.col("content")).alias("latest"))
+        stale = (wh.table("unparsed_replies").join(latest, "callid")
+                 .where(~F.col("content").eqNullSafe(F.col("latest"))).select("callid"))
+        wh.replace_calls("unparsed_replies", stale)
+    wh.append_new("unparsed_replies", bad, "callid")
 
 
 def seed_analyses(wh: Warehouse, call_analyses: DataFrame) -> None:
@@ -114,7 +119,8 @@ def request_analyses(calls: DataFrame, call_analyses: DataFrame, model_replies:
                      wh: Warehouse, client_factory, policy=None, partitions: int = 4,
                      requests_per_second: float | None = None, clock_factory=None,
                      retry_unparsed: bool = False, max_calls: int | None = None, slices: int = 10,
-                     after_slice: Callable[[int], None] | None = None) -> DataFrame:
+                     after_slice: Callable[[int], None] | None = None,
+                     since: dt.datetime | None = None) -> DataFrame:
     """Send pending calls to the model, at most ``max_calls``, and append the raw replies.
 
     The requests are sent in ``slices`` that are stored one by one, so a stop
@@ -122,9 +128,12 @@ def request_analyses(calls: DataFrame, call_analyses: DataFrame, model_replies:
     paid for once; the returned DataFrame reads the stored replies back.  A
     rerun sends only calls still pending, because calls with a usable reply
     stored are no longer pending.  ``after_slice`` is called with the number of
-    slices stored so far.
+    slices stored so far.  Stored replies requested before ``since`` (UTC) do not count.
     """
     stored = wh.table("replies") if wh.exists("replies") else None
+    if stored is not None and since is not None:
+        stored = stored.where(F.col("requested_at") >= F.lit(since).cast("timestamp_ntz"))
+    calls = wh.without_forgotten(calls)
     replies = model_replies if stored is None else model_replies.unionByName(stored)
     if max_calls is not None:
         done = enrich.answered_calls(call_analyses, replies, retry_unparsed)
@@ -140,7 +149,8 @@ def request_analyses(calls: DataFrame, call_analyses: DataFrame, model_replies:
     if clock_factory is not None:
         kwargs["clock_factory"] = clock_factory
     for n in range(slices):
-        wh.append("replies", enrich.request_replies(requests.where(F.col("slice") == n), client_factory, **kwargs))
+        wh.append("replies", enrich.request_replies(requests.where(F.col("slice") == n), client_factory, **kwargs),
+                  checked=True)
         if after_slice is not None:
             after_slice(n + 1)
     return wh.table("replies")

@@ -158,6 +158,9 @@ UNPARSED_REPLIES = T.StructType([
     T.StructField("missing", T.StringType()),
 ])
 
+# Calls of callers who asked to be forgotten.  Only the call id is kept, to know them again.
+FORGOTTEN_CALLS = T.StructType([T.StructField("callid", T.StringType())])
+
 RAW_SEGMENTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("uniqueid", T.StringType()),
