@@ -1,14 +1,19 @@
 """Near copies among embedding vectors: spherical k-means cells and blocked cosines.
 
 Vectors are assigned to the cell of the nearest centroid and compared within
-cells.  A vector close to the border of a cell also visits that cell if some
+cells.  A cell too large for one block is split again by k-means of its own, so
+the work of well-clustered vectors grows with their number, not its square.  A
+vector close to the border of a cell also visits that cell if some
 vector in there could still be similar enough, so no link is lost at borders.
-The angle between the vector and the border decides this, so well-clustered
-embeddings visit few cells.  Equal vectors are compared once.
+The angle between the vector and the border decides this.  Where so many vectors
+would visit that a split costs more than it saves, the cell stays whole and is
+compared in blocks.  Equal vectors are compared once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +24,12 @@ from callscope.llm.tables import saved
 from callscope.operators.components import connected_components
 
 CELL_ROWS = 2048
-MAX_CELLS = 256
-SAMPLE_ROWS = 10_000
+MAX_CELLS = 1024  # made by one split
+SPLITS = 6  # of one inside another; cells still too large then are compared in blocks
+SAMPLE_ROWS = 16  # per centroid to fit
 TILE = 256
+CELL = ["label", "length", "cell"]
+DEALT = [*CELL, "away", "id", "copies", "vector"]
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -30,14 +38,24 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 
 def fit_cells(x: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
-    """Centroids of spherical k-means over unit vectors."""
-    centroids = x[:cells].copy()
+    """Centroids of spherical k-means over unit vectors.
+
+    The first ones are drawn far from each other, so that every cluster gets its own.
+    """
+    rng = np.random.default_rng(0)
+    seeds = [0]
+    far = 1 - x @ x[0]
+    while len(seeds) < cells and (total := far.clip(0).sum()) > 1e-9:
+        seeds.append(int(rng.choice(len(x), p=far.clip(0) / total)))
+        far = np.minimum(far, 1 - x @ x[seeds[-1]])
+    centroids = x[seeds].copy()
     for _ in range(rounds):
         home = (x @ centroids.T).argmax(axis=1)
-        for c in range(len(centroids)):
-            total = x[home == c].sum(axis=0)
-            if (size := np.linalg.norm(total)) > 0:
-                centroids[c] = total / size
+        members = np.argsort(home, kind="stable")
+        used, starts = np.unique(home[members], return_index=True)
+        totals = np.add.reduceat(x[members], starts)
+        size = np.linalg.norm(totals, axis=1)
+        centroids[used[size > 0]] = totals[size > 0] / size[size > 0, None]
     return centroids
 
 
@@ -50,7 +68,7 @@ def visits(x: np.ndarray, centroids: np.ndarray, threshold: float) -> tuple[np.n
     """
     near = x @ centroids.T
     home = near.argmax(axis=1)
-    gap = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)[home]
+    gap = np.sqrt((2 - 2 * centroids @ centroids.T).clip(0))[home] + 1e-7  # distance, never too small
     inside = near[np.arange(len(x)), home][:, None] - near
     close = inside <= gap * np.sqrt(max(0.0, 1 - threshold**2)) + 1e-9
     return home, close & (np.arange(len(centroids)) < home[:, None])
@@ -58,14 +76,14 @@ def visits(x: np.ndarray, centroids: np.ndarray, threshold: float) -> tuple[np.n
 
 def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of the vectors of one block: their number, copies included, and the lowest id reached."""
-    x, at_home = unit(rows["vector"]), rows["at_home"].to_numpy(bool)
-    ids, copies, part = (rows[c].to_numpy(np.int64) for c in ("id", "copies", "part"))
+    x = unit(rows["vector"])
+    ids, copies, part, away = (rows[c].to_numpy(np.int64) for c in ("id", "copies", "part", "away"))
     across = rows["low"].iloc[0] != rows["high"].iloc[0]
     tiles = []
     for start in range(0, len(x), TILE):
         rows_ = slice(start, start + TILE)
         linked = x[rows_] @ x.T >= threshold
-        linked &= at_home[rows_, None] | at_home  # visitors meet each other at home
+        linked &= (away[rows_, None] & away) == 0  # two visitors meet at home
         linked &= (part[rows_, None] != part) if across else (ids[rows_, None] != ids)
         tiles.append(linked)
     linked = np.concatenate(tiles)
@@ -82,6 +100,34 @@ def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "links": np.concatenate([[], *links]).astype(np.int64), "lowest": low})
 
 
+def split_cell(sample: pd.DataFrame, threshold: float, cell_rows: int) -> pd.DataFrame:
+    """Centroids that split the cell of a sample, or no rows if the split would cost more than it saves.
+
+    The cost is the number of times that each row is written: once per cell
+    it is dealt to, and once per pair of blocks that it takes part in there.
+    """
+    parts = sample["rows"].iloc[0] / cell_rows
+    x = unit(sample.sort_values("id")["vector"])
+    centroids = fit_cells(x, min(MAX_CELLS, int(np.ceil(2 * parts))))
+    home, more = visits(x, centroids, threshold)
+    shares = (more | (home[:, None] == np.arange(len(centroids)))).mean(axis=0)
+    pays = (shares * np.maximum(1, shares * parts) + shares).sum() < parts
+    out = pd.DataFrame({**{c: sample[c].iloc[0] for c in CELL}, "number": range(len(centroids)), "centroid": list(centroids)})
+    return out if pays else out[:0]
+
+
+def deal(rows: pd.DataFrame, centroids: pd.DataFrame, threshold: float, level: int) -> pd.DataFrame:
+    """Rows of a cell with the smaller cells that they belong to or visit."""
+    centroids = centroids.sort_values("number")
+    if rows.empty:
+        return rows[DEALT]
+    home, more = visits(unit(rows["vector"]), np.stack(centroids["centroid"].to_list()), threshold)
+    row, visited = np.nonzero(more)
+    guests = rows.iloc[row]
+    both = pd.concat([rows.assign(inner=home), guests.assign(inner=visited, away=guests["away"] | 1 << level)])
+    return both.assign(cell=both["cell"] * MAX_CELLS + both["inner"])[DEALT]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id, a label and a vector of finite numbers that is not zero."""
     x = F.col("embedding")
@@ -115,35 +161,45 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                       component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
+def cells_of(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The rows of every cell, visitors included, with the cell's label, vector length and number.
+
+    The bits of ``away`` tell at which splits a row was a visitor.
+    """
+    label = distinct.schema["label"].dataType.simpleString()
+    cell_rows = CELL_ROWS
+    rows = distinct.select("label", F.size("embedding").alias("length"), F.lit(1).cast("long").alias("cell"),
+                           F.lit(0).cast("long").alias("away"), "id", "copies",
+                           F.col("embedding").cast("array<double>").alias("vector"))
+    finished = []
+    for level in range(SPLITS):
+        large = saved(rows.groupBy(*CELL).agg(F.count("*").alias("rows")).where(F.col("rows") > cell_rows), "large-cells")
+        # Bounded samples fit the centroids; they only steer the work, not the result.
+        wanted = SAMPLE_ROWS * F.least(F.lit(MAX_CELLS), F.ceil(2 * F.col("rows") / cell_rows))
+        sample = rows.join(large, CELL).where(F.pmod(F.xxhash64("id", F.lit(level)), F.col("rows")) < wanted)
+        centroids = saved(sample.groupBy(*CELL).applyInPandas(
+            lambda cell: split_cell(cell, threshold, cell_rows),
+            f"label {label}, length int, cell long, number int, centroid array<double>"), "centroids")
+        if centroids.isEmpty():
+            break
+        split = large.join(centroids.select(*CELL).distinct(), CELL).withColumn(
+            "parts", F.ceil(F.col("rows") / (4 * cell_rows)))
+        finished.append(rows.join(split, CELL, "left_anti"))
+        # A cell is dealt by several tasks, each with a copy of its centroids.
+        parts = rows.join(split, CELL).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+        every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        copied = saved(centroids.join(split, CELL).select(*centroids.columns, every_part.alias("part")), "centroid-copies")
+        rows = saved(parts.groupBy(*CELL, "part").cogroup(copied.groupBy(*CELL, "part")).applyInPandas(
+            lambda cell, centres: deal(cell, centres, threshold, level),
+            f"label {label}, length int, cell long, away long, id long, copies long, vector array<double>"), "vector-cells")
+    return reduce(DataFrame.unionAll, finished, rows)
+
+
+def blocks_of(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The rows of every block to compare."""
+    return meet_in_blocks(cells_of(distinct, threshold), CELL, "id", CELL_ROWS)
+
+
 def _block_links(distinct: DataFrame, threshold: float) -> DataFrame:
-    groups = distinct.groupBy("label", F.size("embedding").alias("length")).count()
-    largest = groups.orderBy(F.desc("count"), "length").first()
-    centroids = None
-    if largest:
-        # A bounded sample fits the cells; they only steer the work, not the result.
-        cells = min(MAX_CELLS, -(-largest["count"] // CELL_ROWS))
-        chosen = (distinct.where(F.size("embedding") == largest["length"]).select("id")
-                  .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS))
-        sample = (distinct.where(F.size("embedding") == largest["length"])
-                  .join(F.broadcast(chosen), "id", "left_semi").select("embedding").toPandas())
-        centroids = distinct.sparkSession.sparkContext.broadcast(fit_cells(unit(sample["embedding"]), cells))
-
-    def deal(batches):
-        for batch in batches:
-            for length, rows in batch.groupby("length"):
-                x = unit(rows["embedding"])
-                fits = x.shape[1] == centroids.value.shape[1]
-                home, more = visits(x, centroids.value if fits else x[:1], threshold)
-                yield rows.assign(cell=home, at_home=True, vector=rows["embedding"])[COLUMNS]
-                row, cell = np.nonzero(more)
-                yield rows.iloc[row].assign(cell=cell, at_home=False, vector=rows["embedding"].iloc[row])[COLUMNS]
-
-    COLUMNS = ["label", "length", "cell", "at_home", "id", "copies", "vector"]
-    dealt = (distinct.withColumn("length", F.size("embedding"))
-             .withColumn("embedding", F.col("embedding").cast("array<double>"))
-             .mapInPandas(deal, f"label {distinct.schema['label'].dataType.simpleString()}, length int, "
-                                "cell int, at_home boolean, id long, copies long, vector array<double>"))
-    dealt = saved(dealt, "vector-cells")
-    blocks = meet_in_blocks(dealt, ["label", "length", "cell"], "id", CELL_ROWS)
-    return (blocks.groupBy("label", "length", "cell", "low", "high")
+    return (blocks_of(distinct, threshold).groupBy(*CELL, "low", "high")
             .applyInPandas(lambda rows: link_block(rows, threshold), "id long, links long, lowest long"))

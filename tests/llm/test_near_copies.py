@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -120,3 +121,43 @@ def test_vectors_without_an_id(spark):
     got = link_vectors(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(
         map(str, [(None, 0, None, True), (None, 0, None, True), (7, 1, 7, True), (8, 1, 7, False)]))
+
+
+def test_blocks_of_clustered_vectors_grow_with_the_table(spark, monkeypatch):
+    from callscope.llm import vectors
+
+    monkeypatch.setattr(vectors, "CELL_ROWS", 40)
+    rng = np.random.default_rng(5)
+
+    def rows_per_vector(clusters):
+        centres = np.repeat(rng.normal(size=(clusters, 32)), 20, axis=0)
+        x = centres + 0.02 * rng.normal(size=centres.shape)
+        df = spark.createDataFrame([(n, 1, v.tolist(), 0) for n, v in enumerate(x)],
+                                   "id long, copies long, embedding array<double>, label int")
+        found = vectors.blocks_of(df, 0.93).groupBy("id").count()
+        assert found.count() == len(x)
+        return found.agg({"count": "sum"}).first()[0] / len(x)
+
+    small, large = rows_per_vector(25), rows_per_vector(200)
+    assert large < 1.5 * small and large < 10  # whole cells would take 100 rows for each vector
+
+
+def test_close_vectors_meet_once_however_often_cells_are_split():
+    from callscope.llm import vectors
+
+    x = np.random.default_rng(3).normal(size=(400, 3))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = pd.DataFrame({"label": 0, "length": 3, "cell": 1, "away": 0, "id": range(400), "copies": 1, "vector": list(x)})
+    for level in range(3):
+        dealt = []
+        for _, cell in rows.groupby("cell"):
+            centroids = vectors.fit_cells(vectors.unit(cell["vector"]), min(4, len(cell)))
+            numbered = pd.DataFrame({"number": range(len(centroids)), "centroid": list(centroids)})
+            dealt.append(vectors.deal(cell, numbered, 0.97, level))
+        rows = pd.concat(dealt)
+    met = np.zeros((400, 400), int)
+    for _, cell in rows.groupby("cell"):
+        ids, away = cell["id"].to_numpy(), cell["away"].to_numpy()
+        np.add.at(met, (ids[:, None], ids), (away[:, None] & away) == 0)
+    assert rows["cell"].nunique() > 30 and len(rows) > 400 and met.max() == 1
+    assert met[x @ x.T >= 0.97].all() and not met.all()
