@@ -22,7 +22,7 @@ from callscope.functions.offsets import whole_seconds as whole_seconds_of
 from callscope.functions.text import agent_extension as extension_of
 from callscope.functions.text import speaker_label, transcript_line
 from callscope.operators import (addresses, answers, assemble, diagnostics, enrich, ingest, overlaps, phrases,
-                                 problem_types, problems, report, review, summaries, talk)
+                                 problem_types, problems, report, review, shifts, summaries, talk)
 from callscope.operators.ordering import with_positions
 from callscope.plans import hold_times, pipeline, search_index
 from callscope.session import fresh_folder
@@ -463,6 +463,12 @@ def predict_problem_type(spark: SparkSession, folder: str) -> DataFrame:
     return problem_types.predict_problem_type(_src(spark, folder).call_analyses)
 
 
+def problem_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per problem type, the day of March 2024 on which its number of calls changed most."""
+    src = _src(spark, folder)
+    return shifts.problem_shifts(src.queue_calls, src.call_analyses, RANGE)
+
+
 def overlapping_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of calls that one analyst seems to have held at once."""
     src = _src(spark, folder)
