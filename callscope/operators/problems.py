@@ -5,23 +5,26 @@
 * :func:`recurring_problems`: groups of descriptions that say nearly the same.
 
 The likeness of two descriptions is the number of different words they share
-divided by the number of words in either.  Pairs are found through shared words,
-the rarest first: two descriptions that are alike enough cannot differ in all of
-their first few rare words, so the frequent words need no join.
+divided by the number of words in either.  Nearly equal descriptions are found through
+shared words, the rarest first: two descriptions that are alike enough cannot differ in
+all of their first few rare words, so the frequent words need no join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import strip_ws, words_of
 from callscope.operators.components import connected_components
+from callscope.operators.ordering import with_positions
 from callscope.session import stored
 
-FIRST_WORDS = 2  # rare words looked up in the first round
+OPEN_CALLS, SOLVED_CALLS = 8_192, 65_536  # calls compared by one task
 
 
 def different_words(text: Column) -> Column:
@@ -29,13 +32,16 @@ def different_words(text: Column) -> Column:
 
 
 def _rarest_first(rows: DataFrame, key: str, most_rows: float | None = None) -> DataFrame:
-    """``key`` and its ``words`` by rising frequency; words in more than ``most_rows`` rows are dropped."""
+    """``key`` and its ``words``, as numbers that rise with the frequency of the word.
+
+    Words in more than ``most_rows`` rows are dropped.
+    """
     single = rows.select(key, F.explode("words").alias("word"))
     known = single.groupBy("word").agg(F.count("*").alias("n"))
     if most_rows is not None:
         known = known.where(F.col("n") <= most_rows)
-    ranked = single.join(known, "word").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("r"))
-    return ranked.select(key, F.col("r.word").alias("words"))
+    numbered = with_positions(known, [F.col("n"), F.col("word")], "number")
+    return single.join(numbered, "word").groupBy(key).agg(F.array_sort(F.collect_list("number")).alias("words"))
 
 
 def _needed_words(likeness: Column | float) -> Column:
@@ -50,6 +56,32 @@ def _likeness(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _most_similar(open_calls: pd.DataFrame, solved: pd.DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` rows of ``solved`` that are most like each open call; ties go to the smaller id."""
+    found = []
+    if len(open_calls) and len(solved):
+        solved = solved.sort_values("solved_callid")
+        ids, sizes = solved["solved_callid"].to_numpy(), solved["words"].map(len).to_numpy()
+        held = np.concatenate(solved["words"].to_list())
+        order = np.argsort(held, kind="stable")
+        holders = np.repeat(np.arange(len(solved)), sizes)[order]
+        words, starts = np.unique(held[order], return_index=True)
+        with_word = dict(zip(words.tolist(), np.split(holders, starts[1:])))
+        for callid, own in zip(open_calls["callid"], open_calls["words"]):
+            rows = [with_word[w] for w in own.tolist() if w in with_word]
+            if not rows:
+                continue
+            shared = np.bincount(np.concatenate(rows))
+            rows = np.flatnonzero(shared)
+            likeness = shared[rows] / (len(own) + sizes[rows] - shared[rows])
+            if len(rows) > most:
+                near = likeness >= np.partition(likeness, -most)[-most]
+                rows, likeness = rows[near], likeness[near]
+            best = np.argsort(-likeness, kind="stable")[:most]
+            found += zip([callid] * len(best), ids[rows[best]], likeness[best])
+    return pd.DataFrame(found, columns=["callid", "solved_callid", "likeness"])
+
+
 def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: float = 0.1) -> DataFrame:
     """``callid, rank, solved_callid, likeness, solution``: up to ``most`` suggestions per open call.
 
@@ -57,9 +89,8 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
     than ``common_share`` of these rows are ignored.  Equal likeness goes to the
     smaller ``solved_callid``.
 
-    Each round looks up twice as many of a call's words, the rarest first.  A call is
-    done once its last suggestion is more alike than any call could be that has only
-    the remaining words in common with it.
+    Open and solved calls are dealt into parts, and each task compares one part of
+    either.  Only the best of a task leave it, so pairs of calls are never stored.
     """
     rows = call_analyses.groupBy("callid").agg(
         F.min_by(F.struct("descricao_problema", "descricao_solucao", "problema_resolvido"), "id").alias("r"))
@@ -68,28 +99,27 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
                        F.coalesce(F.lower(strip_ws(F.col("r.problema_resolvido"))) == "sim", F.lit(False)).alias("ok"))
     words = _rarest_first(rows, "callid", rows.count() * common_share)
     rows = stored(rows.drop("words").join(words, "callid"), "solutions")
+    open_calls = rows.where(~F.col("ok")).select("callid", "words")
     solved = rows.where(F.col("ok") & (strip_ws(F.col("solution")) != "")).select(
-        F.col("callid").alias("solved_callid"), F.col("words").alias("solved_words"), "solution")
-    by_word = solved.drop("solution").withColumn("word", F.explode("solved_words"))
-    best = Window.partitionBy("callid").orderBy(F.desc("likeness"), "solved_callid")
+        F.col("callid").alias("solved_callid"), "words", "solution")
+
+    open_parts, solved_parts = (max(1, math.ceil(calls.count() / size))
+                                for calls, size in ((open_calls, OPEN_CALLS), (solved, SOLVED_CALLS)))
 
-    open_calls, first_words, done = rows.where(~F.col("ok")).select("callid", "words"), FIRST_WORDS, []
-    while not open_calls.isEmpty():
-        pairs = (open_calls.select("callid", "words", F.explode(F.slice("words", 1, first_words)).alias("word"))
-                 .join(by_word, "word").dropDuplicates(["callid", "solved_callid"]))
-        found = stored(pairs.select("callid", "solved_callid", _likeness("words", "solved_words").alias("likeness"))
-                       .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most), "suggestions")
-        last = found.where(F.col("rank") == most).select("callid", F.col("likeness").alias("to_beat"))
-        left = F.size("words") - first_words
-        beaten = F.coalesce(F.col("to_beat") > left / F.size("words") + 1e-9, F.lit(False))
-        more = stored(open_calls.join(last, "callid", "left").where((left > 0) & ~beaten).select("callid", "words"), "open-calls")
-        done.append(found.join(more, "callid", "left_anti"))
-        open_calls, first_words = more, 2 * first_words
-    if not done:
-        return solved.select(F.lit(None).cast("string").alias("callid"), F.lit(1).alias("rank"), "solved_callid",
-                             F.lit(0.0).alias("likeness"), "solution").limit(0)
-    return reduce(DataFrame.unionAll, done).join(solved.select("solved_callid", "solution"), "solved_callid").select(
-        "callid", "rank", "solved_callid", "likeness", "solution")
+    def dealt(calls: DataFrame, callid: str, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
+        """Each call in its own part, once for every part of the other side."""
+        return calls.select(callid, "words", F.pmod(F.xxhash64(callid), F.lit(parts)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other)).repartition(
+            open_parts * solved_parts, "open_part", "solved_part")
+
+    parts = ("open_part", "solved_part")
+    near = (dealt(open_calls, "callid", "open_part", open_parts, "solved_part", solved_parts).groupBy(*parts)
+            .cogroup(dealt(solved, "solved_callid", "solved_part", solved_parts, "open_part", open_parts).groupBy(*parts))
+            .applyInPandas(lambda a, b: _most_similar(a, b, most), "callid string, solved_callid string, likeness double"))
+    best = Window.partitionBy("callid").orderBy(F.desc("likeness"), "solved_callid")
+    return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+            .join(solved.select("solved_callid", "solution"), "solved_callid")
+            .select("callid", "rank", "solved_callid", "likeness", "solution"))
 
 
 def recurring_problems(reports: DataFrame, least: float = 0.7, min_words: int = 5) -> DataFrame:

@@ -46,6 +46,18 @@ def test_suggestions_equal_all_pairs(spark):
         assert len(got) == len(want) > 150 and set(map(tuple, got)) == want
 
 
+def test_suggestions_do_not_depend_on_how_calls_are_dealt(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(n, f"{n:03}", " ".join(rng.sample("abcdefghijkl", 4)), "do this", "sim" if n % 3 else "não") for n in range(90)]
+    stored = spark.createDataFrame(rows, "id long, callid string, descricao_problema string, "
+                                         "descricao_solucao string, problema_resolvido string")
+    whole = sorted(map(tuple, problems.suggest_solutions(stored, common_share=1.0).collect()))
+    monkeypatch.setattr(problems, "OPEN_CALLS", 11)
+    monkeypatch.setattr(problems, "SOLVED_CALLS", 25)
+    assert sorted(map(tuple, problems.suggest_solutions(stored, common_share=1.0).collect())) == whole
+    assert len(whole) == 90
+
+
 def test_problems_group_like_all_pairs(spark):
     words = ["w%d" % k for k in range(12)]
     texts = {f"r{i:03}": set(words[a:b]) for i, (a, b) in enumerate(itertools.combinations(range(13), 2))}
