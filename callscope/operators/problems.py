@@ -13,6 +13,7 @@ all of their first few rare words, so the frequent words need no join.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from callscope.operators.ordering import with_positions
 from callscope.session import stored
 
 OPEN_CALLS, SOLVED_CALLS = 8_192, 65_536  # calls compared by one task
+KEY_SETS = 50  # sets compared pair by pair because they share a key
 
 
 def different_words(text: Column) -> Column:
@@ -44,13 +46,6 @@ def _rarest_first(rows: DataFrame, key: str, most_rows: float | None = None) ->
     return single.join(numbered, "word").groupBy(key).agg(F.array_sort(F.collect_list("number")).alias("words"))
 
 
-def _needed_words(likeness: Column | float) -> Column:
-    """How many of its first words a row must look up to meet every row of at least that likeness."""
-    n = F.size("words")
-    # The small margin keeps a product such as 0.7 * 10 from being rounded up.
-    return F.least(n, n - F.ceil(n * likeness - 1e-9) + 1).cast("int")
-
-
 def _likeness(a: str, b: str) -> Column:
     shared = F.size(F.array_intersect(a, b))
     return shared / (F.size(a) + F.size(b) - shared)
@@ -122,6 +117,34 @@ def suggest_solutions(call_analyses: DataFrame, most: int = 3, common_share: flo
             .select("callid", "rank", "solved_callid", "likeness", "solution"))
 
 
+def _shared_keys(sets: DataFrame, least: float, min_words: int) -> DataFrame:
+    """``sets`` with the ``key``s that bring all pairs of likeness ``least`` or more together.
+
+    A key holds the first words that two sets may share, the rarest first, and ``at``
+    is the place of its last word.  It begins with one word.  Where more than
+    ``KEY_SETS`` sets have a key, it takes in one more word, as long as all sets so
+    similar have that many words in common.
+    """
+    def places(taken: int) -> Column:
+        """In how many of its first words a set has the first ``taken`` words that it shares with any similar set."""
+        # The small margin keeps a product such as 0.7 * 10 from being rounded up.
+        return F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * least - 1e-9) + taken).cast("int")
+
+    keys = sets.select("node", "words", "n", F.posexplode(F.slice("words", F.lit(1), places(1))).alias("at", "word"))
+    keys = keys.select("node", "words", "n", "at", F.array("word").alias("key"))
+    found = []
+    for taken in range(2, math.ceil(min_words * least - 1e-9) + 1):
+        frequent = stored(keys.groupBy("key").agg(F.count("*").alias("sets")).where(F.col("sets") > KEY_SETS).select("key"),
+                          "frequent-keys")
+        found.append(keys.join(frequent, "key", "left_anti").select(*keys.columns))
+        longer = keys.join(frequent, "key", "left_semi").select(
+            "node", "words", "n", "key", F.col("at").alias("before"),
+            F.posexplode(F.slice("words", F.col("at") + 2, places(taken) - F.col("at") - 1)).alias("step", "word"))
+        keys = longer.select("node", "words", "n", (F.col("before") + F.col("step") + 1).alias("at"),
+                             F.concat("key", F.array("word")).alias("key"))
+    return reduce(DataFrame.unionAll, found, keys)
+
+
 def recurring_problems(reports: DataFrame, least: float = 0.7, min_words: int = 5) -> DataFrame:
     """``report_id, problem_id, n_reports`` of every report with at least ``min_words`` different words.
 
@@ -133,18 +156,17 @@ def recurring_problems(reports: DataFrame, least: float = 0.7, min_words: int =
     rows = reports.select("report_id", F.array_sort(different_words(F.col("text"))).alias("same"))
     rows = rows.where(F.size("same") >= min_words)
     distinct = rows.groupBy("same").agg(F.min("report_id").alias("node"))
-    sets = _rarest_first(distinct.withColumnRenamed("same", "words"), "node")
-    keys = sets.select("node", "words", F.size("words").alias("n"),
-                       F.posexplode(F.slice("words", F.lit(1), _needed_words(F.lit(least)))).alias("at", "word"))
-    other = keys.select(*[F.col(c).alias(f"{c}_2") for c in ("node", "words", "n", "at")], "word")
-    # Of two sets the shorter has at least this share of the other's words, and
-    # the words from the shared one on must suffice for the likeness.
-    rest = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
+    sets = stored(_rarest_first(distinct.withColumnRenamed("same", "words"), "node"), "word-sets")
+    keys = _shared_keys(sets.withColumn("n", F.size("words")), least, min_words)
+    other = keys.select(*[F.col(c).alias(f"{c}_2") for c in ("node", "words", "n", "at")], "key")
+    # Of two sets the shorter has at least this share of the other's words, and the
+    # key's words and those behind it must suffice for the likeness.
+    most = F.size("key") - 1 + F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
     possible = ((F.col("n") <= F.col("n_2")) & (F.col("node") != F.col("node_2"))
                 & (F.col("n") >= F.col("n_2") * least - 1e-9)
-                & (rest * (1 + least) >= (F.col("n") + F.col("n_2")) * least - 1e-9))
-    # The first shared word of a pair meets this test, and later ones need not.
-    links = (keys.join(other, "word").where(possible & (_likeness("words", "words_2") >= least))
+                & (most * (1 + least) >= (F.col("n") + F.col("n_2")) * least - 1e-9))
+    # The first words that a pair shares meet this test, and other keys need not.
+    links = (keys.join(other, "key").where(possible & (_likeness("words", "words_2") >= least))
              .select(F.col("node").alias("a"), F.col("node_2").alias("b")))
     groups = connected_components(links)
     named = (rows.join(distinct, "same").join(groups, "node", "left")

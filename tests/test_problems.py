@@ -75,6 +75,20 @@ def test_problems_group_like_all_pairs(spark):
     assert got == {k: (g, sizes[g]) for k, g in group.items()}
 
 
+def test_frequent_words_bring_few_sets_together(spark, monkeypatch):
+    """With longer keys the groups stay the same, and no short key is left that many sets have."""
+    rng = random.Random(8)
+    rows = [(f"r{n:03}", " ".join(rng.sample("abcdefghijklmnop", rng.randrange(5, 12)))) for n in range(300)]
+    reports = spark.createDataFrame(rows, "report_id string, text string")
+    whole = sorted(map(tuple, problems.recurring_problems(reports).collect()))
+    monkeypatch.setattr(problems, "KEY_SETS", 3)
+    assert sorted(map(tuple, problems.recurring_problems(reports).collect())) == whole
+    sets = spark.createDataFrame([(r, sorted(map(ord, t.split())), len(t.split())) for r, t in rows],
+                                 "node string, words array<bigint>, n int")
+    keys = Counter(tuple(r["key"]) for r in problems._shared_keys(sets, 0.7, 5).collect())
+    assert {len(key) for key, n in keys.items() if n > 3} <= {4} and len(keys) > 100
+
+
 @pytest.mark.parametrize("slice_ms", [1_000, 600_000])
 def test_talk_balance_across_slices(spark, slice_ms):
     nan, inf = float("nan"), float("inf")
