@@ -225,7 +225,8 @@ def call_speech_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tied_start_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return assemble.tied_start_calls(_staged(_src(spark, folder)))
+    src = _src(spark, folder)
+    return assemble.tied_start_calls(ingest.valid_utterances(src.segments), ingest.valid_calls(src.queue_calls, RANGE))
 
 
 def null_transcript_calls(spark: SparkSession, folder: str) -> DataFrame:

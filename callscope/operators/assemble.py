@@ -72,14 +72,24 @@ def call_totals(utterances: DataFrame, calls: DataFrame) -> DataFrame:
     return rows.join(spoken, "callid").select(*CALL_KEYS, *sums, "start_time", "end_time")
 
 
-def tied_start_calls(staged: DataFrame) -> DataFrame:
-    """Calls with a start second shared by two or more distinct utterances."""
-    per_second = (staged.groupBy("callid", "start_time")
-                  .agg(F.count_distinct("segment_id").alias("ids"), F.count(F.lit(1)).alias("rows"))
-                  .where(F.col("ids") >= 2))
-    return per_second.groupBy("callid").agg(
+def tied_start_calls(utterances: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+    """Calls with a start second shared by two or more distinct utterances.
+
+    ``utterances`` are staged rows, or the valid utterances if the valid ``calls`` are
+    given too.  The latter are added up before they meet the queue records, which
+    repeat the utterances of a call as in the import.
+    """
+    per_second = (utterances.groupBy("callid", "start_time")
+                  .agg((F.min("segment_id") < F.max("segment_id")).alias("tied"), F.count(F.lit(1)).alias("rows"))
+                  .where("tied"))
+    ties = per_second.groupBy("callid").agg(
         F.count(F.lit(1)).alias("tied_seconds"),
         F.sum("rows").alias("tied_rows"))
+    if calls is None:
+        return ties
+    copies = calls.groupBy("callid").agg(F.count(F.lit(1)).alias("copies"))
+    return ties.join(copies, "callid").select(
+        "callid", "tied_seconds", (F.col("tied_rows") * F.col("copies")).alias("tied_rows"))
 
 
 def null_transcript_calls(totals: DataFrame) -> DataFrame:

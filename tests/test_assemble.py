@@ -97,6 +97,13 @@ def test_tied_start_calls(spark):
     assert got == [("t", 1, 3)]
 
 
+def test_tied_start_calls_count_every_queue_record(spark):
+    said = spark.createDataFrame([(1, "t", 5), (2, "t", 5), (2, "t", 5), (3, "t", 9), (4, "u", 1), (4, "u", 1), (5, "v", 2), (6, "v", 2)],
+                                 "segment_id long, callid string, start_time int")
+    calls = spark.createDataFrame([("t",), ("t",), ("u",), ("w",)], "callid string")
+    assert [tuple(r) for r in assemble.tied_start_calls(said, calls).collect()] == [("t", 1, 6)]
+
+
 @pytest.mark.parametrize("seed,partitions", [(1, 1), (2, 7), (3, 13)])
 def test_transcripts_do_not_depend_on_row_order_or_partitions(spark, data_dir, seed, partitions):
     src = Sources.from_folder(spark, os.path.join(data_dir, "odd"))
