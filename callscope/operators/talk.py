@@ -64,14 +64,16 @@ def talk_balance(segments: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
         total(F.col("agent") & F.col("customer")).alias("both_ms"), total(~F.col("any")).alias("silence_ms"))
 
 
-def _calls_of_callers(queue_calls: DataFrame, caller: Column | None) -> DataFrame:
-    """``callid, at, caller, answered, hour`` of every call with a known caller, by its earliest queue record."""
+def _calls_of_callers(queue_calls: DataFrame, caller: Column | None, *more: Column) -> DataFrame:
+    """``callid, at, caller, hour`` of every call with a known caller, by its earliest queue record.
+
+    ``more`` are sums over all queue records of a call.
+    """
     caller = F.col("caller_id") if caller is None else caller
     known = queue_calls.where(F.col("caller_id") != "anonymous")
-    return (known.groupBy("callid").agg(F.min(F.struct("timestamp", "caller_id")).alias("r"),
-                                        F.max(F.coalesce(F.col("duration") > 0, F.lit(False))).alias("answered"))
-            .select("callid", "answered", F.col("r.timestamp").alias("at"), F.col("r.caller_id").alias("caller_id"))
-            .select("callid", "at", caller.alias("caller"), "answered", F.date_trunc("hour", "at").alias("hour")))
+    return (known.groupBy("callid").agg(F.min(F.struct("timestamp", "caller_id")).alias("r"), *more)
+            .select("*", F.col("r.timestamp").alias("at"), F.col("r.caller_id").alias("caller_id")).drop("r")
+            .select("*", caller.alias("caller"), F.date_trunc("hour", "at").alias("hour")).drop("caller_id"))
 
 
 def _resolved(call_analyses: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def caller_journeys(queue_calls: DataFrame, call_analyses: DataFrame, caller: Co
     Unanswered calls belong together when the same answered call comes next, so they
     are counted without putting all calls of a caller in order.
     """
-    calls = _calls_of_callers(queue_calls, caller)
+    answered = F.max(F.coalesce(F.col("duration") > 0, F.lit(False))).alias("answered")
+    calls = _calls_of_callers(queue_calls, caller, answered)
     reached = F.when(F.col("answered"), F.struct("at", "callid"))
     later_hours = Window.partitionBy("caller").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
     hours = calls.groupBy("caller", "hour").agg(F.min(reached).alias("reached")).select(
