@@ -40,14 +40,18 @@ def add_utterances(wh: Warehouse, segments: DataFrame, load: int) -> None:
     row_hash = F.xxhash64(*segments.columns, *[F.isnull(c) for c in segments.columns])
     row = segments.select("uniqueid", row_hash.alias("row_hash"), words_of(F.col("text")).alias("w"))
     known = wh.table("index_utterances").where(F.col("load") != load).select("uniqueid", "row_hash")
-    new = (row.where(F.size("w") > 0).dropDuplicates(["uniqueid", "row_hash"])
-           .join(known, ["uniqueid", "row_hash"], "left_anti"))
+
+    def new(kept: Column) -> DataFrame:
+        """The new utterances with one column, so that sizes are found without moving the words."""
+        return (row.where(F.size("w") > 0).select("uniqueid", "row_hash", kept).dropDuplicates(["uniqueid", "row_hash"])
+                .join(known, ["uniqueid", "row_hash"], "left_anti"))
+
     number = F.lit(load).alias("load")
-    words = new.select("uniqueid", F.explode("w").alias("word")).groupBy("word", "uniqueid").agg(
+    words = new(F.col("w")).select("uniqueid", F.explode("w").alias("word")).groupBy("word", "uniqueid").agg(
         F.count("*").alias("times"))
     wh.write_days("index_words", words.select("*", number, _bucket(F.col("word")).alias("bucket")),
                   sort_within=("word", "uniqueid"))
-    wh.write_days("index_utterances", new.select("uniqueid", "row_hash", F.size("w").alias("words"), number))
+    wh.write_days("index_utterances", new(F.size("w").alias("words")).withColumn("load", number))
 
 
 def search(wh: Warehouse, searches: Sequence[str], most: int = 10) -> DataFrame:

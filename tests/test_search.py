@@ -9,6 +9,7 @@ from callscope.operators.phrases import frequent_phrases
 from callscope.plans import search_index
 from callscope.session import fresh_folder
 from callscope.sources.warehouse import Warehouse
+from test_plans import plan_of
 
 WORDS = re.compile(r"[^\W_]+")
 
@@ -27,6 +28,14 @@ def contents(wh):
     return {p: p.read_bytes() for p in pathlib.Path(wh.root.removeprefix("file:")).rglob("*.parquet")}
 
 
+def test_sizes_are_stored_without_moving_the_words(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(Warehouse, "write_days", lambda self, name, df, **_: plans.update({name: plan_of(df)}))
+    rows = utterances(spark, [(1, "a", "A", "one two")])
+    search_index.add_utterances(Warehouse(spark, fresh_folder(spark, "index")), rows, load=1)
+    assert "first(w#" in plans["index_words"] and "first(w#" not in plans["index_utterances"]
+
+
 def test_additions_equal_one_index_of_all(spark):
     rng = random.Random(3)
     rows = [(n, f"c{rng.randrange(40):02}", "A", " ".join(rng.choices("uma dois três Não Sim, olá".split(), k=rng.randrange(9))))
