@@ -130,3 +130,23 @@ def test_late_days_rebuild_only_touched_days(spark):
     assert rows_of(wh.table("calls").drop("id"), cols) == rows_of(batch_calls(spark, everything), cols)
     with pytest.raises(ValueError):
         late_days.reassemble_late_days(src, parts[1], wh, DateRange.of("2024-03-01", "2024-03-31", "midnight"))
+
+
+class RecordingWarehouse(Warehouse):
+    """Remembers which tables were written from where their rows lay, and whether each part lay in one task."""
+
+    def write_days(self, name, df, *args, together=False, **kwargs):
+        if together:
+            tasks = df.select("date", "bucket", F.spark_partition_id().alias("task"))
+            places = tasks.groupBy("date", "bucket").agg(F.count_distinct("task").alias("n"))
+            self.__dict__.setdefault("parts", {})[name] = {r["n"] for r in places.collect()}
+        super().write_days(name, df, *args, together=together, **kwargs)
+
+
+def test_assembled_days_are_written_without_moving_calls_again(spark):
+    wh = RecordingWarehouse(spark, fresh_folder(spark, "together-test"))
+    wh.ensure_tables()
+    src = Sources(drops(spark)[0], queue(spark), None, None, None, None)
+    pipeline.import_segments(src, wh, RANGE)
+    pipeline.assemble_calls(wh, RANGE)
+    assert wh.parts == {"calls": {1}}
