@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.dates import DateRange
 from callscope.operators import assemble, ingest
-from callscope.plans.pipeline import CALL_ORDER, with_call_keys
+from callscope.plans.pipeline import CALL_ORDER, day_buckets, with_call_keys
 from callscope.sources.tables import Sources
 from callscope.sources.warehouse import Warehouse
 
@@ -44,5 +44,6 @@ def reassemble_late_days(sources: Sources, late_segments: DataFrame, wh: Warehou
     validated = ingest.import_rows(sources.segments, queue, rng).where(in_days)
     wh.write_days("imported_segments", ingest.imported_rows(validated), rng)
     staged = wh.table("staged_segments").where(in_days)
-    wh.write_days("calls", with_call_keys(assemble.assemble(staged)), rng, sort_within=CALL_ORDER)
+    calls = with_call_keys(assemble.assemble(staged, buckets=day_buckets(wh, rng)))
+    wh.write_days("calls", calls, rng, sort_within=CALL_ORDER, together=True)
     return days

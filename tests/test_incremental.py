@@ -150,3 +150,11 @@ def test_assembled_days_are_written_without_moving_calls_again(spark):
     pipeline.import_segments(src, wh, RANGE)
     pipeline.assemble_calls(wh, RANGE)
     assert wh.parts == {"calls": {1}}
+
+
+def test_late_days_are_written_without_moving_calls_again(spark):
+    wh = RecordingWarehouse(spark, fresh_folder(spark, "together-test"))
+    wh.ensure_tables()
+    src = Sources(drops(spark)[0], queue(spark), None, None, None, None)
+    late_days.reassemble_late_days(src, drops(spark)[0], wh, RANGE)
+    assert wh.parts == {"calls": {1}}
