@@ -198,7 +198,7 @@ class Warehouse:
             out = out.hint("rebalance", *parts)
         if sort_within:
             out = out.sortWithinPartitions(*parts, *[c for c in sort_within if c not in parts])
-        (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        (out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
             .partitionBy(*parts).parquet(self.path(name)))
 
     def replace_calls(self, name: str, callids: DataFrame, new: DataFrame | None = None,

@@ -92,3 +92,9 @@ def test_dimensions_and_analyses_merge_are_idempotent(spark):
     assert sorted(r["callid"] for r in rows) == ["new1", "new2", "old", "old"]
     added = [r["id"] for r in rows if r["callid"] != "old"]
     assert len(set(added)) == 2 and min(added) > 10
+
+
+def test_days_are_stored_in_small_files(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "codec-test"))
+    wh.write_days("calls", calls(spark, [dt.date(2024, 3, 1)]))
+    assert all(".zstd." in name for name in wh.table("calls").inputFiles())
