@@ -28,8 +28,9 @@ def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float =
     same count contains it.  Phrases may have any length.
     """
     side = F.when(F.col("speaker").isin(*AGENT_CODES), "agent").when(F.col("speaker").isin(*CUSTOMER_CODES), "customer")
-    spoken = segments.select(side.alias("side"), "uniqueid", words_of(F.col("text")).alias("words")).where(
-        F.col("side").isNotNull() & (F.size("words") > 0))
+    # Finding the words costs more than reading them, and every step below needs them.
+    spoken = stored(segments.select(side.alias("side"), "uniqueid", words_of(F.col("text")).alias("words"))
+                    .where(F.col("side").isNotNull()), "spoken-words").where(F.size("words") > 0)
     calls = spoken.groupBy("side").agg(F.count_distinct("uniqueid")).collect()
     least = {s: max(min_calls, math.ceil(n * min_share - 1e-9)) for s, n in calls}
     enough = reduce(lambda c, s: c.when(F.col("side") == s, least[s]), least, F.when(F.lit(False), 0))

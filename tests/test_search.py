@@ -4,7 +4,10 @@ import pathlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from callscope import schemas
+from callscope.operators import phrases
 from callscope.operators.phrases import frequent_phrases
 from callscope.plans import search_index
 from callscope.session import fresh_folder
@@ -95,3 +98,17 @@ def test_phrases_equal_counting_all(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert max(len(p.split()) for _, p, _ in want) >= 11
     assert frequent_phrases(utterances(spark, [])).count() == 0
+
+
+def test_words_are_found_once_per_utterance(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(text):
+        searched.add(1)
+        return text.split()
+
+    monkeypatch.setattr(phrases, "words_of", counted)
+    rows = [(n, f"call-{n}", "A", "bom dia senhor") for n in range(6)]
+    assert [tuple(r) for r in frequent_phrases(utterances(spark, rows)).collect()] == [("agent", "bom dia senhor", 6)]
+    assert searched.value == len(rows)
