@@ -120,21 +120,14 @@ def split_texts(calls: DataFrame, most_chars: int = 20_000) -> DataFrame:
     line is longer.  The parts joined in order give the text back; NULL and empty
     texts have none.
     """
-    def parts(text: str) -> list[str]:
-        out, start = [], 0
-        while start < len(text):
-            end = start + most_chars
-            if end < len(text):
-                end = text.rfind("\n", start, end) + 1 or end
-            out.append(text[start:end])
-            start = end
-        return out
-
-    @F.pandas_udf("array<string>")
-    def split(texts: pd.Series) -> pd.Series:
-        return texts.map(parts)
-
-    return (calls.where(F.col("text").isNotNull()).select("callid", F.posexplode(split("text")).alias("part", "text"))
+    # What is left if it fits; else up to the last line end, sought backwards in short stretches, as Java's
+    # matcher goes one call deeper for each change between characters of one and two units; else a full part.
+    stretch = 1000
+    ends = [(max(end - stretch, 0), min(end, stretch)) for end in range(most_chars, 0, -stretch)]
+    part = "|".join([rf".{{1,{most_chars}}}+\z", *[rf".{{{skip}}}+.{{0,{n - 1}}}\n" for skip, n in ends],
+                     f".{{{most_chars}}}+"])
+    parts = F.regexp_extract_all("text", F.lit(f"(?s){part}"), F.lit(0))
+    return (calls.where(F.col("text").isNotNull()).select("callid", F.posexplode(parts).alias("part", "text"))
             .withColumn("part", F.col("part") + 1))
 
 

@@ -60,7 +60,7 @@ def test_pending_calls_shuffle_transcript_lines_once(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["call_transcripts", "build_report", "parse_replies", "pending_calls",
-                                  "reply_outcomes", "analysis_backlog"])
+                                  "reply_outcomes", "analysis_backlog", "split_long_calls"])
 def test_queries_stay_in_the_jvm(spark, folder, name):
     plan = plan_of(getattr(jobs, name)(spark, folder))
     assert not [n for n in PYTHON_NODES if n in plan]
