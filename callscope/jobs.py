@@ -9,7 +9,6 @@ range is March 2024 unless a job says otherwise.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +52,8 @@ def _calls(src: Sources, rng: DateRange = RANGE) -> DataFrame:
 
 def _pending(src: Sources, retry_unparsed: bool = False) -> DataFrame:
     """Pending calls; answered ones leave the queue side first, so only the others are assembled."""
-    done = enrich.answered_calls(src.call_analyses, src.model_replies, retry_unparsed)
-    open_calls = replace(src, queue_calls=src.queue_calls.join(done, "callid", "left_anti"))
-    return enrich.one_row_per_call(enrich.eligible_calls(_calls(open_calls))).select("callid", "text")
+    open_calls = _calls(pipeline.unanswered(src, retry_unparsed))
+    return enrich.one_row_per_call(enrich.eligible_calls(open_calls)).select("callid", "text")
 
 
 def _call_rows(src: Sources, rng: DateRange = RANGE) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -70,6 +70,12 @@ def calls_from_sources(sources: Sources, rng: DateRange) -> DataFrame:
     return assemble.assemble(ingest.staged_rows(validated).where(rng.date_filter("date")))
 
 
+def unanswered(sources: Sources, retry_unparsed: bool = False) -> Sources:
+    """``sources`` without the queue records of answered calls, so that only the others are assembled."""
+    done = enrich.answered_calls(sources.call_analyses, sources.model_replies, retry_unparsed)
+    return replace(sources, queue_calls=sources.queue_calls.join(done, "callid", "left_anti"))
+
+
 def with_new_ids(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Unique ids above every stored id: the stored maximum plus a distributed unique id."""
     top = stored.agg(F.max("id")).collect()[0][0] or 0

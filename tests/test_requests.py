@@ -12,6 +12,8 @@ import pytest
 from callscope import schemas
 from callscope.operators import enrich
 from callscope.operators.enrich import HttpChatClient, ModelResponse, RetryPolicy
+from callscope.plans import pipeline
+from callscope.sources.tables import Sources
 
 
 def test_one_row_per_call_rule(spark):
@@ -158,3 +160,15 @@ def test_retry_schedule_restarts_with_each_run(spark):
     got = {(r["callid"], r["previous_status"], r["attempt"]): tuple(r)[3:] for r in enrich.retry_schedule(replies).collect()}
     assert got == {("a", 429, 2): (61.0, 61.5, 0.0), ("a", 500, 3): (2.0, 2.5, 61.5), ("a", 401, 2): (None, 1.0, 0.0),
                    ("b", None, 2): (1.0, 299.5, 0.0), ("b", 503, 3): (0.5, 100.5, 299.5), ("b", None, 4): (None, 1.0, 400.0)}
+
+
+def test_answered_calls_are_not_assembled(spark):
+    queue = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "callid string")
+    stored = spark.createDataFrame([("a",)], "callid string")
+    sent = dt.datetime(2024, 3, 2)
+    # This reply is made up for the test.
+    body = '{"choices": [{"message": {"content": "1 - x"}}]}'
+    replies = spark.createDataFrame([("b", sent, 1, 200, body, None), ("c", sent, 1, 500, None, "HTTP 500")],
+                                    schemas.MODEL_REPLIES)
+    left = pipeline.unanswered(Sources(None, queue, replies, stored, None, None))
+    assert [r["callid"] for r in left.queue_calls.collect()] == ["c", "c"]
