@@ -158,3 +158,12 @@ def test_late_days_are_written_without_moving_calls_again(spark):
     src = Sources(drops(spark)[0], queue(spark), None, None, None, None)
     late_days.reassemble_late_days(src, drops(spark)[0], wh, RANGE)
     assert wh.parts == {"calls": {1}}
+
+
+def test_a_batch_writes_its_calls_without_moving_them_again(spark):
+    base = fresh_folder(spark, "together-test")
+    wh = RecordingWarehouse(spark, f"{base}/wh")
+    drops(spark)[0].write.parquet(f"{base}/incoming")
+    stream = spark.readStream.schema(schemas.SEGMENTS).parquet(f"{base}/incoming")
+    start_stream_import(stream, queue(spark), wh, RANGE, f"{base}/checkpoint").awaitTermination()
+    assert wh.parts == {"calls_stream": {1}}
