Frequent phrases: count pairs of words in groups first

Symptom: frequent_phrases spills to disk, because each task holds every word and every pair of words of every call while it counts them.
Evidence: over 1,064,271 utterances, counting words and pairs by call took up to 235 MB of memory in a task and most of the 745 MB shuffled, though only about 200 phrases are frequent.
Fix: pairs are first counted in hashed groups, whose number does not grow with the number of calls, and only pairs of groups said often enough are counted by call. The places of phrases are stored once per round.
Effect: at 1 GB of input CPU 2262 -> 530 s, shuffle 7.75 -> 0.45 GB, spill 3.93 -> 0.00 GB, read 1.45 -> 1.22 GB, longest task 72 -> 18 s, peak JVM execution memory of a task 1040 -> 76 MB; at 6 GB of input CPU 12201 -> 2057 s, shuffle 42.77 -> 2.41 GB, spill 25.74 -> 0.00 GB, read 8.84 -> 7.35 GB, longest task 422 -> 49 s, peak JVM execution memory of a task 1175 -> 268 MB; with hot keys, at 1 GB of input CPU 1870 -> 541 s, shuffle 7.13 -> 0.42 GB, spill 3.30 -> 0.00 GB, read 1.43 -> 1.22 GB, longest task 65 -> 22 s, peak JVM execution memory of a task 1040 -> 76 MB.

@@ -1,10 +1,14 @@
 """Phrases that agents or customers use in many calls.
 
-Phrases grow word by word.  A phrase can only be frequent if the phrase without its
+Most pairs of words are rare, so pairs are first counted in groups, formed by a hash
+(the method of Park, Chen and Yu).  A pair can only be frequent if its group is said often
+enough, and only pairs of such groups are counted one by one.
+
+Phrases then grow word by word.  A phrase can only be frequent if the phrase without its
 last word and the one without its first word are, so each round looks at the places
 where two frequent phrases of the round before follow each other.  As every frequent
-phrase takes up a share of all calls, their number depends on how much is said in a call
-and not on how many calls there are.
+phrase takes up a share of all calls, the number of phrases and groups depends on how much
+is said in a call and not on how many calls there are.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from pyspark.sql import functions as F
 from callscope.functions.text import AGENT_CODES, CUSTOMER_CODES, words_of
 from callscope.session import stored
 
+# Groups of pairs for each frequent pair that could exist: at most one group in so many is said often enough.
+SPREAD = 16
+
 
 def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float = 0.01) -> DataFrame:
     """``side, phrase, n_calls`` of every phrase of two or more words that is frequent on its side.
@@ -31,38 +38,35 @@ def frequent_phrases(segments: DataFrame, min_calls: int = 5, min_share: float =
     # Finding the words costs more than reading them, and every step below needs them.
     spoken = stored(segments.select(side.alias("side"), "uniqueid", words_of(F.col("text")).alias("words"))
                     .where(F.col("side").isNotNull()), "spoken-words").where(F.size("words") > 0)
-    calls = spoken.groupBy("side").agg(F.count_distinct("uniqueid")).collect()
-    least = {s: max(min_calls, math.ceil(n * min_share - 1e-9)) for s, n in calls}
+    calls = spoken.groupBy("side").agg(F.count_distinct("uniqueid"), F.sum(F.size("words"))).collect()
+    least = {s: max(min_calls, math.ceil(n * min_share - 1e-9)) for s, n, _ in calls}
     enough = reduce(lambda c, s: c.when(F.col("side") == s, least[s]), least, F.when(F.lit(False), 0))
+    n_groups = 1 + max((SPREAD * n_words // max(least[s], 1) for s, _, n_words in calls), default=0)
 
-    def frequent(places: DataFrame) -> DataFrame:
-        counts = places.groupBy("side", "phrase").agg(F.count_distinct("uniqueid").alias("n_calls"))
-        return stored(counts.where(F.col("n_calls") >= enough), "phrases")
-
-    words = frequent(spoken.select("side", "uniqueid", F.explode("words").alias("phrase")))
     # An utterance is known by its call and a hash of its words, so repeated rows fall together.
     after = F.slice("words", 2, F.size("words"))
     pairs = spoken.withColumn("after", after).select(
         "side", "uniqueid", F.xxhash64("words").alias("utterance"),
-        F.posexplode(F.arrays_zip("words", "after")).alias("place", "pair"))
-    for part in ("words", "after"):
-        pairs = pairs.join(words.select("side", F.col("phrase").alias(f"known_{part}")),
-                           (pairs["side"] == words["side"]) & (F.col(f"pair.{part}") == F.col(f"known_{part}")), "left_semi")
-    places = pairs.select("side", "uniqueid", "utterance", "place", F.col("pair.after").alias("last"),
-                          F.concat_ws(" ", "pair.words", "pair.after").alias("phrase"))
+        F.posexplode(F.arrays_zip("words", "after")).alias("place", "pair")).where(F.col("pair.after").isNotNull())
+    pairs = pairs.withColumn("group", F.pmod(F.xxhash64("pair.words", "pair.after"), F.lit(n_groups)))
+    groups = stored(pairs.groupBy("side", "group").agg(F.count("*").alias("n")).where(F.col("n") >= enough), "pair-groups")
+    places = stored(pairs.join(groups, ["side", "group"], "left_semi").select(
+        "side", "uniqueid", "utterance", "place", F.col("pair.after").alias("last"),
+        F.concat_ws(" ", "pair.words", "pair.after").alias("phrase")).distinct(), "phrase-places")
     next_place = Window.partitionBy("side", "uniqueid", "utterance").orderBy("place")
     found = []
     while True:
-        known = frequent(places)
+        counts = places.groupBy("side", "phrase").agg(F.count_distinct("uniqueid").alias("n_calls"))
+        known = stored(counts.where(F.col("n_calls") >= enough), "phrases")
         found.append(known)
         if known.isEmpty():
             break
-        kept = stored(places.join(known.select("side", "phrase"), ["side", "phrase"], "left_semi").distinct(), "phrase-places")
         # The next phrase begins one word later and adds its last word.
         follows = F.lead(F.struct("place", "last")).over(next_place)
-        places = (kept.withColumn("next", follows).where(F.col("next.place") == F.col("place") + 1)
-                  .select("side", "uniqueid", "utterance", "place", F.col("next.last").alias("last"),
-                          F.concat_ws(" ", "phrase", "next.last").alias("phrase")))
+        places = stored(places.join(known, ["side", "phrase"], "left_semi")
+                        .withColumn("next", follows).where(F.col("next.place") == F.col("place") + 1)
+                        .select("side", "uniqueid", "utterance", "place", F.col("next.last").alias("last"),
+                                F.concat_ws(" ", "phrase", "next.last").alias("phrase")), "phrase-places")
 
     all_found = reduce(DataFrame.unionAll, found)
     # If a longer phrase has the same count, so has one with a single word more.

@@ -112,3 +112,24 @@ def test_words_are_found_once_per_utterance(spark, monkeypatch):
     rows = [(n, f"call-{n}", "A", "bom dia senhor") for n in range(6)]
     assert [tuple(r) for r in frequent_phrases(utterances(spark, rows)).collect()] == [("agent", "bom dia senhor", 6)]
     assert searched.value == len(rows)
+
+
+def test_rare_pairs_of_frequent_words_are_not_counted_by_call(spark, monkeypatch):
+    counted, stored = [], phrases.stored
+
+    def spy(df, name):
+        if name == "phrases":
+            counted.append((df.inputFiles(), spark.read.parquet(*df.inputFiles()).count()))
+        return stored(df, name)
+
+    monkeypatch.setattr(phrases, "stored", spy)
+    rows = [(n, f"c{n}", "A", f"p{n % 20} q{n // 20}" if n < 400 else "bom dia") for n in range(410)]
+    assert [tuple(r) for r in frequent_phrases(utterances(spark, rows)).collect()] == [("agent", "bom dia", 10)]
+    assert counted[0][1] == 10 and not any("spoken-words" in f for files, _ in counted for f in files)
+
+
+def test_phrases_do_not_depend_on_the_groups(spark, monkeypatch):
+    rows = [(n, f"c{n % 9}", "AB"[n % 2], f"bom dia p{n % 3} sim") for n in range(60)]
+    expected = sorted(frequent_phrases(utterances(spark, rows)).collect())
+    monkeypatch.setattr(phrases, "SPREAD", 0)  # all pairs in one group
+    assert sorted(frequent_phrases(utterances(spark, rows)).collect()) == expected != []
