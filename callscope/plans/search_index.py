@@ -38,20 +38,24 @@ def add_utterances(wh: Warehouse, segments: DataFrame, load: int) -> None:
     wh.ensure_tables(("index_words", "index_utterances"))
     # A hash skips NULLs, so it also takes in where they are.
     row_hash = F.xxhash64(*segments.columns, *[F.isnull(c) for c in segments.columns])
-    row = segments.select("uniqueid", row_hash.alias("row_hash"), words_of(F.col("text")).alias("w"))
+    row = segments.select("uniqueid", row_hash.alias("row_hash"), F.col("text").alias("w"))
     known = wh.table("index_utterances").where(F.col("load") != load).select("uniqueid", "row_hash")
 
-    def new(kept: Column) -> DataFrame:
-        """The new utterances with one column, so that sizes are found without moving the words."""
-        return (row.where(F.size("w") > 0).select("uniqueid", "row_hash", kept).dropDuplicates(["uniqueid", "row_hash"])
-                .join(known, ["uniqueid", "row_hash"], "left_anti"))
+    def new(rows: DataFrame) -> DataFrame:
+        """The new utterances among ``rows``, with the columns given, so that sizes are found without moving the words."""
+        return rows.dropDuplicates(["uniqueid", "row_hash"]).join(known, ["uniqueid", "row_hash"], "left_anti")
 
     number = F.lit(load).alias("load")
-    words = new(F.col("w")).select("uniqueid", F.explode("w").alias("word")).groupBy("word", "uniqueid").agg(
+    # Texts are much smaller than lists of their words, so they are moved and then cut into words.  The number of
+    # tasks is fixed, as parts merged by the size of the texts would hold too many words.
+    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    said = new(row.repartition(tasks, "uniqueid", "row_hash"))
+    words = said.select("uniqueid", F.explode(words_of(F.col("w"))).alias("word")).groupBy("word", "uniqueid").agg(
         F.count("*").alias("times"))
     wh.write_days("index_words", words.select("*", number, _bucket(F.col("word")).alias("bucket")),
                   sort_within=("word", "uniqueid"))
-    wh.write_days("index_utterances", new(F.size("w").alias("words")).withColumn("load", number))
+    sizes = new(row.withColumn("words", F.size(words_of(F.col("w")))).where(F.col("words") > 0).drop("w"))
+    wh.write_days("index_utterances", sizes.withColumn("load", number))
 
 
 def search(wh: Warehouse, searches: Sequence[str], most: int = 10) -> DataFrame:

@@ -39,6 +39,14 @@ def test_sizes_are_stored_without_moving_the_words(spark, monkeypatch):
     assert "first(w#" in plans["index_words"] and "first(w#" not in plans["index_utterances"]
 
 
+def test_texts_are_cut_into_words_after_repeated_rows_are_dropped(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(Warehouse, "write_days", lambda self, name, df, **_: plans.update({name: plan_of(df)}))
+    search_index.add_utterances(Warehouse(spark, fresh_folder(spark, "index")), utterances(spark, [(1, "a", "A", "one")]), load=1)
+    plan = plans["index_words"]
+    assert plan.rindex("first(w#") < plan.index("regexp_extract_all")
+
+
 def test_additions_equal_one_index_of_all(spark):
     rng = random.Random(3)
     rows = [(n, f"c{rng.randrange(40):02}", "A", " ".join(rng.choices("uma dois três Não Sim, olá".split(), k=rng.randrange(9))))
